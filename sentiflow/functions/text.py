@@ -72,11 +72,15 @@ def remove_stop_words(words: Column | str, stop_words=ENGLISH_STOP_WORDS) -> Col
 
 
 def bigrams(words: Column | str) -> Column:
-    """Neighbouring tokens joined by one space; fewer than two tokens give ``[]``."""
+    """Neighbouring tokens joined by one space; fewer than two tokens give ``[]``.
+
+    Pairs each token with the next one by zipping two slices, so the lambda never
+    refers back to (and recomputes) the input array.
+    """
     w = _col(words)
     n = F.size(w)
-    pairs = F.transform(F.slice(w, 1, n - 1),
-                        lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1)))
+    pairs = F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1),
+                       lambda a, b: F.concat(a, F.lit(" "), b))
     return F.when(n < 2, _EMPTY).otherwise(pairs)
 
 

@@ -37,9 +37,8 @@ def hashed_term_counts(docs: DataFrame, keys: list[str], terms_col: str,
     """keys..., bucket, term_count: term counts hashed into ``num_features`` buckets."""
     hasher = HashingTF(inputCol=terms_col, outputCol="_hashed", numFeatures=num_features)
     vec = F.unwrap_udt(F.col("_hashed"))
-    entries = F.transform(vec.getField("indices"),
-                          lambda b, i: F.struct(b.alias("bucket"),
-                                                F.get(vec.getField("values"), i).alias("n")))
+    entries = F.zip_with(vec.getField("indices"), vec.getField("values"),
+                         lambda b, n: F.struct(b.alias("bucket"), n.alias("n")))
     return (hasher.transform(docs).select(*keys, F.explode(entries).alias("e"))
             .select(*keys, F.col("e.bucket").cast("int").alias("bucket"),
                     F.col("e.n").cast("bigint").alias("term_count")))
