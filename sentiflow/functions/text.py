@@ -19,7 +19,9 @@ _ALL_LETTERS = r"\A\p{L}*\z"
 # A maximal run of letters and digits (categories L and N).
 _LETTER_DIGIT_RUN = r"[\p{L}\p{N}]+"
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +43,7 @@ def tokenize(text: Column | str) -> Column:
     """
     low = F.lower(_col(text))
     body = F.regexp_replace(low, _WHITE + r"+\z", "")
-    return F.when((body == "") & (low != ""), _EMPTY).otherwise(F.split(body, _WHITE, -1))
+    return F.when((body == "") & (low != ""), _empty()).otherwise(F.split(body, _WHITE, -1))
 
 
 def split_words(line: Column | str) -> Column:
@@ -52,7 +54,7 @@ def split_words(line: Column | str) -> Column:
     """
     low = F.lower(_col(line))
     body = F.rtrim(low)
-    return F.when((body == "") & (low != ""), _EMPTY).otherwise(F.split(body, " ", -1))
+    return F.when((body == "") & (low != ""), _empty()).otherwise(F.split(body, " ", -1))
 
 
 def normalize_ascii(text: Column | str) -> Column:
@@ -81,7 +83,7 @@ def bigrams(words: Column | str) -> Column:
     n = F.size(w)
     pairs = F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1),
                        lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.when(n < 2, _EMPTY).otherwise(pairs)
+    return F.when(n < 2, _empty()).otherwise(pairs)
 
 
 def letter_digit_tokens(text: Column | str) -> Column:

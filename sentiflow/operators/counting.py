@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from sentiflow.functions.text import split_words
 from sentiflow.operators.ranking import top_rows, with_global_rank
 
-RANK_ORDER = [F.desc("count"), F.asc("word")]
+
+
+def rank_order() -> list:
+    """Count descending, then word in code-point order."""
+    return [F.desc("count"), F.asc("word")]
 
 
 def line_words(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -35,12 +39,12 @@ def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def rank_words(counts: DataFrame) -> DataFrame:
     """word, count, rank: rank 1..n by count descending, then word in code-point order."""
-    return with_global_rank(counts, RANK_ORDER).select("word", "count", "rank")
+    return with_global_rank(counts, rank_order()).select("word", "count", "rank")
 
 
 def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     """rank, word, count of the ``k`` most frequent words."""
-    return top_rows(counts, RANK_ORDER, k).select("rank", "word", "count")
+    return top_rows(counts, rank_order(), k).select("rank", "word", "count")
 
 
 def distinct_word_estimate(words: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -80,5 +84,5 @@ def approximate_top_words(words: DataFrame, k: int = 10, capacity: int = 4095) -
     """
     summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word STRING, count BIGINT")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    return top_rows(merged, RANK_ORDER, k).select(
+    return top_rows(merged, rank_order(), k).select(
         "rank", "word", F.col("count").alias("est_count"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sentiflow.functions import duckdb_text as duck
 from sentiflow.operators import batches, counting, timeline
 from sentiflow.sources import tables
 
@@ -59,3 +60,40 @@ def first_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """batch_time, pos, line_id, line: the first ten lines of every second."""
     return batches.batch_preview(tables.tweet_lines(spark, tables_dir), 10)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({duck.words('line')}) AS word FROM tweet_lines)
+GROUP BY word
+"""
+
+RANK_WORDS_SQL = f"""
+SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank
+FROM ({WORD_COUNTS_SQL})
+"""
+
+TOP_WORDS_SQL = f"SELECT rank, word, count FROM ({RANK_WORDS_SQL}) WHERE rank <= 10"
+
+BATCHES_WITH_LINES_SQL = """
+SELECT date_trunc('second', received_at AT TIME ZONE 'UTC') AS batch_time, count(*) AS n_lines
+FROM tweet_lines GROUP BY 1
+"""
+
+FIRST_PER_BATCH_SQL = """
+SELECT date_trunc('second', received_at AT TIME ZONE 'UTC') AS batch_time,
+       arg_min(line_id, (received_at, line_id)) AS line_id,
+       arg_min(line, (received_at, line_id)) AS line
+FROM tweet_lines GROUP BY 1
+"""
+
+STREAM_PREVIEW_SQL = """
+SELECT batch_time, pos, line_id, line FROM (
+  SELECT date_trunc('second', received_at AT TIME ZONE 'UTC') AS batch_time, line_id, line,
+         row_number() OVER (PARTITION BY date_trunc('second', received_at)
+                            ORDER BY received_at, line_id) AS pos
+  FROM tweet_lines)
+WHERE pos <= 10
+"""

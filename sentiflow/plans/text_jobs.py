@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions import duckdb_text as duck
 from sentiflow.functions import text
 from sentiflow.operators import lemmas, vectorize, vocabulary
 from sentiflow.operators.counting import line_word_positions
@@ -102,3 +103,72 @@ def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select(F.col("term").alias("bigram"), F.col("total_count").alias("count"),
                         F.col("doc_freq").alias("n_rows"))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DISTINCT_LINES = "(SELECT DISTINCT line_id, line FROM tweet_lines)"
+
+TOKENIZE_SQL = f"SELECT line_id, {duck.tokens('line')} AS words FROM {_DISTINCT_LINES}"
+
+EXPLODE_WORDS_SQL = f"""
+SELECT line_id, (generate_subscripts(w, 1) - 1)::BIGINT AS pos, unnest(w) AS word
+FROM (SELECT line_id, {duck.words('line')} AS w FROM {_DISTINCT_LINES})
+"""
+
+NORMALIZE_TEXT_SQL = (f"SELECT line_id, regexp_replace({duck.java_lower('line')}, '[^a-z0-9 ]', '', 'g') "
+                      f"AS text FROM {_DISTINCT_LINES}")
+
+ALPHABETIC_TOKENS_SQL = (f"SELECT line_id, list_filter({duck.tokens('line')}, "
+                         f"lambda w: regexp_full_match(w, '\\pL*')) AS words FROM {_DISTINCT_LINES}")
+
+REMOVE_STOP_WORDS_SQL = (f"SELECT line_id, {duck.without_stop_words(duck.tokens('line'))} AS words "
+                         f"FROM {_DISTINCT_LINES}")
+
+NGRAMS_SQL = f"""
+SELECT line_id, {duck.bigrams('f')} AS ngrams
+FROM (SELECT line_id, {duck.without_stop_words(duck.tokens('line'))} AS f FROM {_DISTINCT_LINES})
+"""
+
+TRIM_STREAM_LINES_SQL = f"SELECT line_id, trim(line, ' ') AS text FROM {_DISTINCT_LINES}"
+
+_LEMMA_TOKENS = f"""
+lex AS (SELECT lower(form) AS form, lower(min(lemma)) AS lemma FROM lemma_lexicon
+        WHERE lemma IS NOT NULL GROUP BY 1),
+lines AS {_DISTINCT_LINES},
+toks AS (SELECT line_id, unnest(t) AS tok, generate_subscripts(t, 1) AS pos
+         FROM (SELECT line_id, list_transform(regexp_extract_all(line, '[\\pL\\pN]+'),
+                                              lambda x: {duck.java_lower('x')}) AS t FROM lines)),
+lemmas AS (SELECT t.line_id, t.pos, coalesce(l.lemma, t.tok) AS lemma
+           FROM toks t LEFT JOIN lex l ON l.form = t.tok),
+kept AS (SELECT * FROM lemmas WHERE length(lemma) > 2 AND regexp_full_match(lemma, '\\pL+'))
+"""
+
+LEMMATIZE_SQL = f"""
+WITH {_LEMMA_TOKENS}
+SELECT lines.line_id, coalesce(list(kept.lemma ORDER BY kept.pos) FILTER (WHERE kept.lemma IS NOT NULL),
+                               []::VARCHAR[]) AS lemmas
+FROM lines LEFT JOIN kept ON kept.line_id = lines.line_id
+GROUP BY lines.line_id
+"""
+
+LEMMA_COUNTS_SQL = f"""
+WITH {_LEMMA_TOKENS}
+SELECT lemma, count(*) AS count, count(DISTINCT line_id) AS n_lines FROM kept GROUP BY lemma
+"""
+
+BIGRAM_COUNTS_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS rid,
+                     {duck.bigrams('f')} AS g
+              FROM (SELECT {duck.without_stop_words(duck.tokens('text'))} AS f
+                    FROM ({duck.clean_labelled_tweets_sql()}))),
+grams AS (SELECT rid, unnest(g) AS bigram FROM docs)
+SELECT bigram, count(*) AS count, count(DISTINCT rid) AS n_rows FROM grams GROUP BY bigram
+"""
+
+COUNT_VECTORIZE_SQL = f"""
+WITH vocab AS ({duck.vocabulary_sql(80, 10, 1 << 18)}),
+toks AS (SELECT line_id, unnest({duck.tokens(duck.trim_spaces('line'))}) AS term FROM {_DISTINCT_LINES})
+SELECT line_id, term_index, count(*) AS term_count
+FROM toks JOIN vocab USING (term) GROUP BY line_id, term_index
+"""

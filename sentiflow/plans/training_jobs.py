@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.functions import duckdb_text as duck
 from sentiflow.functions.text import tokenize
 from sentiflow.operators import cleaning, split, vocabulary
 from sentiflow.operators.lemmas import lemma_lookup, lemmatize_column
@@ -311,3 +312,29 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = saved_logistic_model(spark, tables_dir)
     lines = tables.tweet_lines(spark, tables_dir, "line_id", "line").dropDuplicates(["line_id"])
     return training.predict_text(model, lines, "line", ["line_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_LABELLED_TWEETS_SQL = duck.clean_labelled_tweets_sql()
+
+_SPLIT_SQL = """
+SELECT item_id, label, text, bucket, CASE WHEN bucket < {below} THEN 'train' ELSE 'test' END AS side
+FROM (SELECT *, {bucket} AS bucket FROM ({clean}))
+"""
+
+TRAIN_TEST_SPLIT_SQL = _SPLIT_SQL.format(below=80, bucket=duck.split_bucket("text"),
+                                         clean=CLEAN_LABELLED_TWEETS_SQL)
+TRAIN_TEST_SPLIT_MLP_SQL = _SPLIT_SQL.format(below=70, bucket=duck.split_bucket("text"),
+                                             clean=CLEAN_LABELLED_TWEETS_SQL)
+
+BUILD_VOCABULARY_SQL = duck.vocabulary_sql(80, 10, 1 << 18)
+BUILD_VOCABULARY_TREE_SQL = duck.vocabulary_sql(80, 30, 1 << 18)
+BUILD_VOCABULARY_MLP_SQL = duck.vocabulary_sql(70, 1, 3000)
+
+DOCUMENT_FREQUENCY_SQL = f"""
+WITH docs AS (SELECT row_number() OVER () AS rid, {duck.tokens('text')} AS t
+              FROM ({CLEAN_LABELLED_TWEETS_SQL})),
+toks AS (SELECT rid, unnest(t) AS term FROM docs)
+SELECT term, count(DISTINCT rid) AS doc_freq, count(*) AS total_count FROM toks GROUP BY term
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session (or the context's checkpoint
     folder).  Jobs keep their state, models and materialized tables below it, so
     that they survive the loss of any executor.  It is an error to run without
-    one: a machine-local temporary folder would not survive on a cluster.
+    one on a cluster: a machine-local temporary folder would not survive there.
+    Only a ``local[...]`` session without one gets a new temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sentiflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def input_key(path: str) -> str:

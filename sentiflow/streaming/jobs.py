@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentiflow.operators.batches import batch_preview, batch_second, first_per_batch
-from sentiflow.operators.counting import RANK_ORDER, line_words, rank_words
+from sentiflow.operators.counting import line_words, rank_order, rank_words
 from sentiflow.plans import training
+from sentiflow.plans.count_jobs import RANK_WORDS_SQL
 from sentiflow.plans.training_jobs import saved_logistic_model
 from sentiflow.session import fresh_path
 from sentiflow.sources import tables
@@ -71,7 +72,7 @@ def start_word_count(lines: DataFrame, snapshot_dir: str, checkpoint_dir: str,
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.parquet(f"{snapshot_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
         if show is not None:
-            ranked = batch.orderBy(*RANK_ORDER).limit(top).collect()
+            ranked = batch.orderBy(*rank_order()).limit(top).collect()
             show(_format_rows(f"running word counts after batch {epoch_id}:", ranked))
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
@@ -245,3 +246,10 @@ def first_line_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{out}/checkpoint", TO_THE_END)
     _run_to_end(query)
     return read_first_line_log(spark, f"{out}/log")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINE_STREAM_SOURCE_SQL = "SELECT line_id, received_at AT TIME ZONE 'UTC' AS received_at, line FROM tweet_lines"
+
+STREAM_WORD_COUNT_SQL = RANK_WORDS_SQL
