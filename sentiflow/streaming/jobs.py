@@ -197,6 +197,29 @@ def start_preview(lines: DataFrame, checkpoint_dir: str, trigger: dict | None =
             .trigger(**(trigger or EVERY_SECOND)).start())
 
 
+def start_stream_job(spark: SparkSession, lines_folder: str, model_path: str, out_root: str,
+                     trigger: dict | None = None, show: Callable[[str], None] = _stderr
+                     ) -> list[StreamingQuery]:
+    """Run the application's live mode: preview, running count and scoring of one line stream.
+
+    The model is loaded once, before the streams start.  Each query reads the
+    landed line files itself (a file source replays, unlike a socket) and keeps
+    its own checkpoint below ``out_root``, so each resumes on its own after a stop.
+    """
+    model = training.load_model(model_path)
+
+    def lines() -> DataFrame:
+        return read_line_stream(spark, lines_folder)
+
+    return [
+        start_preview(lines(), f"{out_root}/preview/checkpoint", trigger, show=show),
+        start_word_count(lines(), f"{out_root}/word_count/snapshots",
+                         f"{out_root}/word_count/checkpoint", trigger, show=show),
+        start_scoring(lines(), model, f"{out_root}/scoring/log", f"{out_root}/scoring/checkpoint",
+                      trigger),
+    ]
+
+
 # ---------------------------------------------------------------- replays of a landed table
 
 def _run_to_end(query: StreamingQuery) -> None:

@@ -86,3 +86,17 @@ def test_first_line_scoring(spark, tmp_path, model):
                                           model, log, ckpt, jobs.TO_THE_END))
     rows = sorted(tuple(r) for r in jobs.read_first_line_log(spark, log).collect())
     assert rows == [("1704067200000 ms", "Good day", "[1.0]"), ("1704067201000 ms", "bad day ", "[0.0]")]
+
+
+def test_stream_job_runs_all_three(spark, tmp_path, model):
+    src, out = tmp_path / "lines", str(tmp_path / "out")
+    land(src, 0)
+    land(src, 1)
+    training.save_model(model, str(tmp_path / "model"))
+    shown = []
+    for query in jobs.start_stream_job(spark, str(src), str(tmp_path / "model"), out,
+                                       jobs.TO_THE_END, show=shown.append):
+        run(query)
+    assert counts(spark, f"{out}/word_count/snapshots")["good"] == 2
+    assert spark.read.parquet(f"{out}/scoring/log").count() == 4
+    assert any("Good day" in s for s in shown)
