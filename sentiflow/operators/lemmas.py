@@ -6,8 +6,8 @@ characters and made only of letters are kept, in text order.
 
 The lexicon is joined to the exploded tokens (broadcast after a size check,
 otherwise a shuffled join), and tokens are regrouped by document.  When the
-documents are already hash-partitioned by their columns (for instance after
-de-duplicating lines) the regrouping needs no further shuffle.
+documents are already hash-partitioned by their key (for instance after
+de-duplicating lines by id) the regrouping needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -47,14 +47,14 @@ def lemma_tokens(docs: DataFrame, keys: list[str], text_col: str, lookup: DataFr
 
 
 def lemmatize_column(docs: DataFrame, key: str, text_col: str, lookup: DataFrame,
-                     out_col: str = "lemmas") -> DataFrame:
-    """``docs`` with ``out_col`` = the lemmas of ``text_col`` in text order ([] if none).
+                     out_col: str = "lemmas", carry: tuple[str, ...] | None = None) -> DataFrame:
+    """key, carried columns, ``out_col`` = the lemmas of ``text_col`` in text order ([] if none).
 
-    ``key`` must identify a document; the other columns are carried through and
-    are grouping keys too, so input already hash-partitioned on all its columns
-    (as after ``distinct()``) is regrouped without a new shuffle.
+    ``key`` must identify a document.  ``carry`` names the columns kept alongside
+    (all other columns by default).  Documents already hash-partitioned by
+    ``key`` (as after de-duplicating lines by id) are regrouped without a new shuffle.
     """
-    others = [c for c in docs.columns if c != key]
+    others = [c for c in docs.columns if c != key] if carry is None else list(carry)
     tokens = docs.select(key, *others, F.posexplode_outer(letter_digit_tokens(text_col))
                          .alias("_pos", "token"))
     forms = broadcast_if_small(lookup.withColumnRenamed("form", "token"))
@@ -62,6 +62,7 @@ def lemmatize_column(docs: DataFrame, key: str, text_col: str, lookup: DataFrame
     lemma = F.coalesce(F.col("lemma"), F.col("token"))
     kept = lemma.isNotNull() & (F.length(lemma) > 2) & lemma.rlike(_ALL_LETTERS)
     entry = F.when(kept, F.struct(F.col("_pos"), lemma.alias("l")))
-    grouped = joined.groupBy(key, *others).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    grouped = joined.groupBy(key).agg(*[F.first(c).alias(c) for c in others],
+                                      F.sort_array(F.collect_list(entry)).alias("_entries"))
     return grouped.select(key, *others,
                           F.transform("_entries", lambda e: e.getField("l")).alias(out_col))

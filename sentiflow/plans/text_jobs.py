@@ -1,9 +1,9 @@
 """Batch jobs turning stream lines (and training text) into tokens and features.
 
 Line jobs return one row per distinct ``line_id``: re-delivered copies of a
-line are identical, so lines are de-duplicated first with a hash aggregation on
-(line_id, line) (one shuffle, de-duplicating on the map side too) and every
-later step is a narrow map, or regroups on the same keys without a new shuffle.
+line are identical, so lines are hash-partitioned by id and de-duplicated with a
+hash aggregation (one shuffle).  Every later step is a narrow map, or regroups
+by line id without a new shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from sentiflow.sources import tables
 
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, line: each landed line once (copies of a line share id and text)."""
-    return tables.tweet_lines(spark, tables_dir, "line_id", "line").distinct()
+    return tables.tweet_lines(spark, tables_dir, "line_id", "line").repartition("line_id").distinct()
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,15 +83,15 @@ def lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, lemmas: lower-case alphabetic lemmas longer than two characters, in order."""
     lookup = lemmas.lemma_lookup(tables.lemma_lexicon(spark, tables_dir))
     return lemmas.lemmatize_column(distinct_lines(spark, tables_dir), "line_id", "line",
-                                   lookup, "lemmas").select("line_id", "lemmas")
+                                   lookup, "lemmas", carry=())
 
 
 def lemma_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """lemma, count, n_lines: occurrences of each lemma over the distinct lines."""
     lookup = lemmas.lemma_lookup(tables.lemma_lexicon(spark, tables_dir))
-    kept = (lemmas.lemma_tokens(distinct_lines(spark, tables_dir), ["line_id", "line"], "line",
-                                lookup).where(F.col("kept")))
-    per_line = kept.groupBy("line_id", "line", "lemma").agg(F.count(F.lit(1)).alias("n"))
+    kept = (lemmas.lemma_tokens(distinct_lines(spark, tables_dir), ["line_id"], "line", lookup)
+            .where(F.col("kept")))
+    per_line = kept.groupBy("line_id", "lemma").agg(F.count(F.lit(1)).alias("n"))
     return per_line.groupBy("lemma").agg(F.sum("n").alias("count"),
                                          F.count(F.lit(1)).alias("n_lines"))
 

@@ -307,6 +307,15 @@ def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scored_test_side(spark, tables_dir)
 
 
+def holdout_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """label, prediction, n_rows, share: the saved logistic model's confusion counts on the
+    hold-out rows.  Labels are skewed, so accuracy alone can hide a majority-class model."""
+    scored = _scored_test_side(spark, tables_dir)
+    counts = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = scored.count()
+    return counts.withColumn("share", F.col("n_rows") / F.lit(max(total, 1)))
+
+
 def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, prediction for every distinct line of the stream table, in one batch job."""
     model = saved_logistic_model(spark, tables_dir)

@@ -94,6 +94,9 @@ def test_streams_equal_batch(spark, tables_dir):
     assert stream_jobs.stream_scoring_job(spark, tables_dir).count() == n_rows
     first = stream_jobs.first_line_scoring_job(spark, tables_dir).collect()
     assert len(first) == count_jobs.batches_with_lines(spark, tables_dir).count()
+    expected = count_jobs.first_per_batch(spark, tables_dir).select(
+        F.concat(F.unix_millis("batch_time").cast("string"), F.lit(" ms")), "line")
+    assert {(r.Time, r.Text) for r in first} == {tuple(r) for r in expected.collect()}
     assert Counter(r.Sentiment for r in first).keys() <= {"[0.0]", "[1.0]"}
 
 
@@ -101,3 +104,11 @@ def test_streams_equal_batch(spark, tables_dir):
                                  text_jobs.lemma_counts, text_jobs.count_vectorize])
 def test_other_jobs_run(spark, tables_dir, job):
     assert job(spark, tables_dir).count() > 0
+
+
+def test_holdout_confusion_adds_up(spark, tables_dir):
+    rows = training_jobs.holdout_confusion(spark, tables_dir).collect()
+    n_test = one(training_jobs.evaluate_saved_model(spark, tables_dir))
+    assert sum(r.n_rows for r in rows) == n_test.n_test
+    hits = sum(r.share for r in rows if r.label == r.prediction)
+    assert math.isclose(hits, n_test.accuracy)
