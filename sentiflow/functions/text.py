@@ -77,7 +77,8 @@ def bigrams(words: Column | str) -> Column:
     """Neighbouring tokens joined by one space; fewer than two tokens give ``[]``.
 
     Pairs each token with the next one by zipping two slices, so the lambda never
-    refers back to (and recomputes) the input array.
+    refers back to (and recomputes) the input array.  The input is referenced
+    more than once, so pass a column, not a costly expression.
     """
     w = _col(words)
     n = F.size(w)

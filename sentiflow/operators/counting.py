@@ -47,9 +47,15 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(counts, rank_order(), k).select("rank", "word", "count")
 
 
-def distinct_word_estimate(words: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """n_words: a HyperLogLog++ estimate of the number of distinct words."""
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words"))
+def distinct_word_estimate(words: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """n_words: a HyperLogLog estimate of the number of distinct words.
+
+    Each task builds a DataSketches HLL sketch with 2^lg_config_k buckets (about
+    0.4% relative standard error at 16), and the sketches are merged; memory is
+    bounded whatever the number of distinct words.
+    """
+    sketch = F.hll_sketch_agg("word", lg_config_k)
+    return words.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_words"))
 
 
 def _misra_gries(capacity: int):

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentiflow.functions import duckdb_text as duck
 from sentiflow.operators import batches, counting, timeline
+from sentiflow.session import ensure_parallelism
 from sentiflow.sources import tables
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.tweet_lines(spark, tables_dir, "line")
+    # Splitting lines into words is the heavy step and comes before any shuffle.
+    return ensure_parallelism(tables.tweet_lines(spark, tables_dir, "line"))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_top_words_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """batch_time, rank, word, count: the top ten running counts as of every batch."""
-    return timeline.running_top_words(tables.tweet_lines(spark, tables_dir, "received_at", "line"))
+    return timeline.running_top_words(
+        ensure_parallelism(tables.tweet_lines(spark, tables_dir, "received_at", "line")))
 
 
 def batches_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

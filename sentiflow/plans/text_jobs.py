@@ -55,8 +55,9 @@ def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, ngrams: bigrams of the stop-word-free tokens."""
-    return distinct_lines(spark, tables_dir).select(
-        "line_id", text.bigrams(text.remove_stop_words(text.tokenize("line"))).alias("ngrams"))
+    filtered = distinct_lines(spark, tables_dir).select(
+        "line_id", text.remove_stop_words(text.tokenize("line")).alias("filtered"))
+    return filtered.select("line_id", text.bigrams("filtered").alias("ngrams"))
 
 
 def trim_stream_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +99,9 @@ def lemma_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bigram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """bigram, count, n_rows: stop-word-free bigrams over the clean training rows."""
-    docs = clean_labelled_tweets(spark, tables_dir).select(
-        text.bigrams(text.remove_stop_words(text.tokenize("text"))).alias("ngrams"))
+    filtered = clean_labelled_tweets(spark, tables_dir).select(
+        text.remove_stop_words(text.tokenize("text")).alias("filtered"))
+    docs = filtered.select(text.bigrams("filtered").alias("ngrams"))
     stats = vocabulary.term_statistics(docs, "ngrams")
     return stats.select(F.col("term").alias("bigram"), F.col("total_count").alias("count"),
                         F.col("doc_freq").alias("n_rows"))

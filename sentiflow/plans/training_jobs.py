@@ -19,7 +19,7 @@ from sentiflow.operators import cleaning, split, vocabulary
 from sentiflow.operators.lemmas import lemma_lookup, lemmatize_column
 from sentiflow.plans import training
 from sentiflow.sources import csv_lines, tables
-from sentiflow.session import fresh_path, input_key, work_path
+from sentiflow.session import ensure_parallelism, fresh_path, input_key, work_path
 
 METRICS_SCHEMA = "n_train BIGINT, n_test BIGINT, n_terms BIGINT, accuracy DOUBLE"
 JOB_METRICS_SCHEMA = ("n_read BIGINT, n_rejected BIGINT, n_train BIGINT, n_test BIGINT, "
@@ -47,7 +47,7 @@ def saved_logistic_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 def clean_labelled_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """item_id, label, text: typed rows with a usable label and text, text trimmed."""
-    return cleaning.clean_labelled_tweets(tables.labelled_tweets(spark, tables_dir))
+    return cleaning.clean_labelled_tweets(ensure_parallelism(tables.labelled_tweets(spark, tables_dir)))
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
