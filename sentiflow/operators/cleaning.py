@@ -38,7 +38,7 @@ def clean_labelled_tweets(tweets: DataFrame) -> DataFrame:
 
 
 def load_training_rows(parsed: DataFrame) -> DataFrame:
-    """Parsed CSV rows to file_name, line_no, label, text: the reference loader's cleaning."""
+    """Parsed CSV rows to file_name, line_no, label, text: the training loader's cleaning."""
     return clean_rows(parsed, "original_text", keep=("file_name", "line_no"))
 
 

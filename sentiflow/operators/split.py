@@ -2,8 +2,8 @@
 
 The default split hashes a key (the trimmed text) into 100 buckets, so it is
 reproducible, independent of partitioning and keeps equal texts on one side.
-The unseeded random split reproduces the original application's
-``randomSplit`` for comparison.
+The unseeded random split (an independent coin per row, like an
+unseeded ``randomSplit``) is kept for comparison.
 """
 
 from __future__ import annotations

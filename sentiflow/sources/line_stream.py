@@ -7,8 +7,7 @@ last processed file, neither skipping nor repeating a line, and a landed stream
 can be replayed from the start with a new checkpoint.  Files are taken oldest
 first, so lines arrive in landing order.
 
-A TCP socket source is also offered for live text, as the original application
-used; it cannot replay, and each streaming query opens its own connection, so
+A TCP socket source is also offered for live text; it cannot replay, and each streaming query opens its own connection, so
 land its lines in files once and point the jobs at those files.
 """
 

@@ -6,9 +6,9 @@
 * ``start_scoring``     - every line scored with a saved model and appended, with
   its batch second, to a Parquet prediction log (exactly once, through the file
   sink's commit log).
-* ``start_first_line_scoring`` - the original application's literal behaviour:
-  only the first line of each one-second batch is scored, logged as three
-  strings in headerless CSV.
+* ``start_first_line_scoring`` - a light mode that scores at most one line per
+  second: only the first line of each one-second batch is scored, logged as
+  three strings in headerless CSV.
 * ``start_preview``     - prints the first ten lines of every second of each
   micro-batch.
 
