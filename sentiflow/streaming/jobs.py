@@ -40,10 +40,11 @@ from sentiflow.sources.line_stream import read_line_stream
 
 EVERY_SECOND = {"processingTime": "1 second"}
 TO_THE_END = {"availableNow": True}
-# CSV settings of the prediction log: keep text exactly, quote with doubled quotes.
+# CSV settings of the prediction log: keep text exactly (outer spaces, empty lines),
+# quote with doubled quotes, let quoted fields hold carriage returns.
 LOG_CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
                    "ignoreTrailingWhiteSpace": "false", "escape": '"', "multiLine": "true",
-                   "nullValue": "\u0000", "emptyValue": ""}
+                   "nullValue": "\u0000"}
 LOG_SCHEMA = "Time STRING, Text STRING, Sentiment STRING"
 
 
