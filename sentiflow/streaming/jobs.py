@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the line stream.
 
 * ``start_word_count``  - running count of every word since start-up, kept in the
-  query's state store; after every micro-batch the ranked counts are published
-  and the ten top-ranked are shown.
+  query's state store (read back with ``running_word_counts``); after every
+  micro-batch the ten top-ranked counts are published and shown.
 * ``start_scoring``     - every line scored with a saved model and appended, with
   its batch second, to a Parquet prediction log (exactly once, through the file
   sink's commit log).
@@ -58,29 +58,54 @@ def _format_rows(title: str, rows) -> str:
 
 # ---------------------------------------------------------------- running word count
 
-def start_word_count(lines: DataFrame, snapshot_dir: str, checkpoint_dir: str,
+def start_word_count(lines: DataFrame, top_dir: str, checkpoint_dir: str,
                      trigger: dict | None = None, top: int = 10,
                      show: Callable[[str], None] | None = _stderr) -> StreamingQuery:
     """Count the words of every line since start-up; never expire a word.
 
-    The state store holds one counter per word.  After each micro-batch, the
-    complete counts are written to ``snapshot_dir/epoch=<n>/<attempt>`` (a new
-    folder per attempt, so a replayed micro-batch never overwrites anything) and
-    the ``top`` ranked counts are shown.
+    The state store holds one counter per word (read it with
+    ``running_word_counts``).  The query runs in update mode, so a micro-batch
+    only carries the words it changed.  Counts never decrease, so the new top
+    ``top`` is found among the previous top and the changed words alone; it is
+    written to ``top_dir/epoch=<n>/<attempt>`` (a new folder per attempt, so a
+    replayed micro-batch never overwrites anything) and shown.
     """
     counts = line_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{snapshot_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
+        spark = batch.sparkSession
+        candidates = batch.select("word", "count")
+        earlier = {e: p for e, p in completed_epochs(spark, top_dir).items() if e < epoch_id}
+        if earlier:
+            candidates = candidates.unionByName(
+                spark.read.parquet(earlier[max(earlier)]).select("word", "count"))
+        best = (candidates.groupBy("word").agg(F.max("count").alias("count"))
+                .orderBy(*rank_order()).limit(top).collect())
+        ranked = spark.createDataFrame([(i + 1, r.word, r["count"]) for i, r in enumerate(best)],
+                                       "rank BIGINT, word STRING, count BIGINT")
+        ranked.coalesce(1).write.parquet(f"{top_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
         if show is not None:
-            ranked = batch.orderBy(*rank_order()).limit(top).collect()
-            show(_format_rows(f"running word counts after batch {epoch_id}:", ranked))
+            show(_format_rows(f"running word counts after batch {epoch_id}:", best))
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(publish)
+    return (counts.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_SECOND)).start())
 
 
+def running_word_counts(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """word, count: the running counts held in the word-count query's state store."""
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
+
+
+def latest_top_words(spark: SparkSession, top_dir: str) -> DataFrame:
+    """rank, word, count: the top words published after the latest micro-batch."""
+    epochs = completed_epochs(spark, top_dir)
+    if not epochs:
+        return spark.createDataFrame([], "rank BIGINT, word STRING, count BIGINT")
+    return spark.read.parquet(epochs[max(epochs)])
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,14 +134,6 @@ def completed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def latest_word_counts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """word, count: the counts published after the latest micro-batch."""
-    epochs = completed_epochs(spark, snapshot_dir)
-    if not epochs:
-        return spark.createDataFrame([], "word STRING, count BIGINT")
-    return spark.read.parquet(epochs[max(epochs)]).select("word", "count")
-
-
 # ---------------------------------------------------------------- scoring
 
 def scored_lines(lines: DataFrame, model: PipelineModel) -> DataFrame:
@@ -214,7 +231,7 @@ def start_stream_job(spark: SparkSession, lines_folder: str, model_path: str, ou
 
     return [
         start_preview(lines(), f"{out_root}/preview/checkpoint", trigger, show=show),
-        start_word_count(lines(), f"{out_root}/word_count/snapshots",
+        start_word_count(lines(), f"{out_root}/word_count/top",
                          f"{out_root}/word_count/checkpoint", trigger, show=show),
         start_scoring(lines(), model, f"{out_root}/scoring/log", f"{out_root}/scoring/checkpoint",
                       trigger),
@@ -245,10 +262,10 @@ def line_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """word, count, rank after the whole landed stream went through the running count."""
     out = fresh_path(spark, "streams", "word_count")
-    query = start_word_count(_landed(spark, tables_dir), f"{out}/snapshots", f"{out}/checkpoint",
+    query = start_word_count(_landed(spark, tables_dir), f"{out}/top", f"{out}/checkpoint",
                              TO_THE_END)
     _run_to_end(query)
-    return rank_words(latest_word_counts(spark, f"{out}/snapshots"))
+    return rank_words(running_word_counts(spark, f"{out}/checkpoint"))
 
 
 def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:

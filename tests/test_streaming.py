@@ -30,26 +30,33 @@ def run(query):
     assert query.exception() is None
 
 
-def counts(spark, snaps):
-    return {r.word: r["count"] for r in jobs.latest_word_counts(spark, snaps).collect()}
+def counts(spark, checkpoint):
+    return {r.word: r["count"] for r in jobs.running_word_counts(spark, checkpoint).collect()}
+
+
+def top(spark, top_dir):
+    return [(r["rank"], r.word, r["count"]) for r in jobs.latest_top_words(spark, top_dir).orderBy("rank").collect()]
 
 
 def test_word_count_survives_restart(spark, tmp_path):
-    src, snaps, ckpt = tmp_path / "lines", str(tmp_path / "snaps"), str(tmp_path / "ckpt")
+    src, tops, ckpt = tmp_path / "lines", str(tmp_path / "top"), str(tmp_path / "ckpt")
     land(src, 0)
-    run(jobs.start_word_count(read_line_stream(spark, str(src)), snaps, ckpt, jobs.TO_THE_END,
+    run(jobs.start_word_count(read_line_stream(spark, str(src)), tops, ckpt, jobs.TO_THE_END,
                               show=None))
-    assert counts(spark, snaps) == {"good": 2, "": 1, "day": 1, "night": 1}
+    assert counts(spark, ckpt) == {"good": 2, "": 1, "day": 1, "night": 1}
+    assert top(spark, tops) == [(1, "good", 2), (2, "", 1), (3, "day", 1), (4, "night", 1)]
     land(src, 1)
-    run(jobs.start_word_count(read_line_stream(spark, str(src)), snaps, ckpt, jobs.TO_THE_END,
+    run(jobs.start_word_count(read_line_stream(spark, str(src)), tops, ckpt, jobs.TO_THE_END,
                               show=None))
-    after = counts(spark, snaps)
+    after = counts(spark, ckpt)
     assert after == {"day": 2, "good": 2, "": 1, "bad": 1, "good!": 1, "night": 1}
-    epochs = len(jobs.completed_epochs(spark, snaps))
-    run(jobs.start_word_count(read_line_stream(spark, str(src)), snaps, ckpt, jobs.TO_THE_END,
+    assert top(spark, tops) == [(1, "day", 2), (2, "good", 2), (3, "", 1), (4, "bad", 1),
+                                (5, "good!", 1), (6, "night", 1)]
+    epochs = len(jobs.completed_epochs(spark, tops))
+    run(jobs.start_word_count(read_line_stream(spark, str(src)), tops, ckpt, jobs.TO_THE_END,
                               show=None))
-    assert len(jobs.completed_epochs(spark, snaps)) == epochs
-    assert counts(spark, snaps) == after
+    assert len(jobs.completed_epochs(spark, tops)) == epochs
+    assert counts(spark, ckpt) == after
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +104,6 @@ def test_stream_job_runs_all_three(spark, tmp_path, model):
     for query in jobs.start_stream_job(spark, str(src), str(tmp_path / "model"), out,
                                        jobs.TO_THE_END, show=shown.append):
         run(query)
-    assert counts(spark, f"{out}/word_count/snapshots")["good"] == 2
+    assert counts(spark, f"{out}/word_count/checkpoint")["good"] == 2
     assert spark.read.parquet(f"{out}/scoring/log").count() == 4
     assert any("Good day" in s for s in shown)
