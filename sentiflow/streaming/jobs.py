@@ -8,7 +8,8 @@
   sink's commit log).
 * ``start_first_line_scoring`` - a light mode that scores at most one line per
   second: only the first line of each one-second batch is scored, logged as
-  three strings in headerless CSV.
+  three strings in headerless CSV once the second is final (event-time
+  watermark, 15 minutes of lateness by default).
 * ``start_preview``     - prints the first ten lines of every second of each
   micro-batch.
 
@@ -166,36 +167,59 @@ def format_log_rows(scored: DataFrame) -> DataFrame:
         F.concat(F.lit("["), F.col("prediction").cast("string"), F.lit("]")).alias("Sentiment"))
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """batch_time, line: the first line (smallest received_at, line_id) of every second."""
+    return first_per_batch(lines).select("batch_time", "line")
+
+
+def _log_first_lines(model: PipelineModel, firsts: DataFrame, folder: str) -> None:
+    scored = predict_untrimmed(model, firsts, "line", ["batch_time", "line"])
+    format_log_rows(scored).write.options(**LOG_CSV_OPTIONS).csv(folder)
+
+
 def start_first_line_scoring(lines: DataFrame, model: PipelineModel, log_dir: str,
-                             checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+                             checkpoint_dir: str, trigger: dict | None = None,
+                             lateness: str = "15 minutes") -> StreamingQuery:
     """Score only the first line of each second and append it to a headerless CSV log.
 
-    Micro-batches without lines write nothing.  Each micro-batch writes to its
-    own ``epoch=<n>`` folder, and seconds already logged by earlier micro-batches
-    are skipped, so a restart never logs a second twice.  A replayed micro-batch
-    writes a new attempt folder; readers take one completed attempt per epoch.
+    A second is final once the event-time watermark (the latest ``received_at``
+    seen minus ``lateness``) has passed it; the windowed aggregate then emits it
+    exactly once (append mode), so every second is logged once, with the first
+    line among all its rows, late ones included.  Micro-batches that finalize no
+    second write nothing; a replayed micro-batch writes a new attempt folder and
+    readers take one completed attempt per epoch.
     """
-    spark = lines.sparkSession
+    first = F.min_by(F.struct("line_id", "line"), F.struct("received_at", "line_id"))
+    finals = (lines.withWatermark("received_at", lateness)
+              .groupBy(F.window("received_at", "1 second")).agg(first.alias("f"))
+              .select(F.col("window.start").alias("batch_time"), F.col("f.line").alias("line")))
 
     def log_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        firsts = first_per_batch(batch)
-        done = [p for e, p in completed_epochs(spark, log_dir).items() if e != epoch_id]
-        if done:
-            logged = spark.read.schema(LOG_SCHEMA).options(**LOG_CSV_OPTIONS).csv(done)
-            firsts = firsts.join(logged.select("Time"),
-                                 F.concat(F.unix_millis("batch_time").cast("string"),
-                                          F.lit(" ms")) == F.col("Time"), "left_anti")
-        scored = predict_untrimmed(model, firsts, "line", ["batch_time", "line"])
-        (format_log_rows(scored).write.options(**LOG_CSV_OPTIONS)
-         .csv(f"{log_dir}/epoch={epoch_id}/{uuid.uuid4().hex}"))
-
-    return (lines.writeStream.foreachBatch(log_batch)
+        _log_first_lines(model, batch, f"{log_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
+
+    return (finals.writeStream.outputMode("append").foreachBatch(log_batch)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_SECOND)).start())
 
 
+def flush_first_lines(spark: SparkSession, lines: DataFrame, model: PipelineModel,
+                      log_dir: str) -> None:
+    """At the end of a finite replay, log the seconds the watermark has not released yet.
+
+    The replayed input is complete, so those seconds are final too; they are
+    computed from the same input and appended once, as the log's last epoch.
+    """
+    logged = read_first_line_log(spark, log_dir).select("Time")
+    stamp = F.concat(F.unix_millis("batch_time").cast("string"), F.lit(" ms"))
+    pending = first_lines(lines).join(logged, stamp == F.col("Time"), "left_anti")
+    epochs = completed_epochs(spark, log_dir)
+    last = max(epochs) + 1 if epochs else 0
+    if not pending.isEmpty():
+        _log_first_lines(model, pending, f"{log_dir}/epoch={last}/{uuid.uuid4().hex}")
+
+
 def read_first_line_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """Time, Text, Sentiment of every logged batch."""
     done = list(completed_epochs(spark, log_dir).values())
@@ -286,6 +310,7 @@ def first_line_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_first_line_scoring(_landed(spark, tables_dir), model, f"{out}/log",
                                      f"{out}/checkpoint", TO_THE_END)
     _run_to_end(query)
+    flush_first_lines(spark, tables.tweet_lines(spark, tables_dir), model, f"{out}/log")
     return read_first_line_log(spark, f"{out}/log")
 
 

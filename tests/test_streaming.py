@@ -90,11 +90,27 @@ def test_first_line_scoring(spark, tmp_path, model):
     land(src, 1)
     for _ in range(2):
         run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_files_per_trigger=1),
-                                          model, log, ckpt, jobs.TO_THE_END))
+                                          model, log, ckpt, jobs.TO_THE_END, lateness="0 seconds"))
+    streamed = [tuple(r) for r in jobs.read_first_line_log(spark, log).collect()]
+    assert streamed == [("1704067200000 ms", "Good day", "[1.0]")]
+    for _ in range(2):
+        jobs.flush_first_lines(spark, spark.read.parquet(str(src)), model, log)
     rows = sorted(tuple(r) for r in jobs.read_first_line_log(spark, log).collect())
     assert rows == [("1704067200000 ms", "Good day", "[1.0]"), ("1704067201000 ms", "bad day ", "[0.0]")]
 
 
+def test_first_line_waits_for_late_rows(spark, tmp_path, model):
+    src, log, ckpt = tmp_path / "lines", str(tmp_path / "log"), str(tmp_path / "ckpt")
+    land(src, 1)
+    land(src, 0)  # lands later but was received earlier
+    run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_files_per_trigger=1),
+                                      model, log, ckpt, jobs.TO_THE_END, lateness="5 seconds"))
+    assert jobs.read_first_line_log(spark, log).count() == 0
+    jobs.flush_first_lines(spark, spark.read.parquet(str(src)), model, log)
+    texts = sorted(r.Text for r in jobs.read_first_line_log(spark, log).collect())
+    assert texts == ["Good day", "bad day "]
+
+
 def test_stream_job_runs_all_three(spark, tmp_path, model):
     src, out = tmp_path / "lines", str(tmp_path / "out")
     land(src, 0)
