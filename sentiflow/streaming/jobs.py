@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.ml import PipelineModel
@@ -57,11 +58,31 @@ def _format_rows(title: str, rows) -> str:
     return "\n".join([title] + [str(tuple(r)) for r in rows])
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions, leaving the session as it was.
+
+    A streaming query copies the session's settings when it starts, and its
+    stateful operators keep their partition count for the life of the checkpoint.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 # ---------------------------------------------------------------- running word count
 
 def start_word_count(lines: DataFrame, top_dir: str, checkpoint_dir: str,
                      trigger: dict | None = None, top: int = 10,
-                     show: Callable[[str], None] | None = _stderr) -> StreamingQuery:
+                     show: Callable[[str], None] | None = _stderr,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """Count the words of every line since start-up; never expire a word.
 
     The state store holds one counter per word (read it with
@@ -88,9 +109,10 @@ def start_word_count(lines: DataFrame, top_dir: str, checkpoint_dir: str,
         if show is not None:
             show(_format_rows(f"running word counts after batch {epoch_id}:", best))
 
-    return (counts.writeStream.outputMode("update").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or EVERY_SECOND)).start())
+    with _state_partitions(lines.sparkSession, state_partitions):
+        return (counts.writeStream.outputMode("update").foreachBatch(publish)
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(**(trigger or EVERY_SECOND)).start())
 
 
 def running_word_counts(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
@@ -179,7 +201,8 @@ def _log_first_lines(model: PipelineModel, firsts: DataFrame, folder: str) -> No
 
 def start_first_line_scoring(lines: DataFrame, model: PipelineModel, log_dir: str,
                              checkpoint_dir: str, trigger: dict | None = None,
-                             lateness: str = "15 minutes") -> StreamingQuery:
+                             lateness: str = "15 minutes",
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Score only the first line of each second and append it to a headerless CSV log.
 
     A second is final once the event-time watermark (the latest ``received_at``
@@ -199,9 +222,10 @@ def start_first_line_scoring(lines: DataFrame, model: PipelineModel, log_dir: st
             return
         _log_first_lines(model, batch, f"{log_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
 
-    return (finals.writeStream.outputMode("append").foreachBatch(log_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(**(trigger or EVERY_SECOND)).start())
+    with _state_partitions(lines.sparkSession, state_partitions):
+        return (finals.writeStream.outputMode("append").foreachBatch(log_batch)
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(**(trigger or EVERY_SECOND)).start())
 
 
 def flush_first_lines(spark: SparkSession, lines: DataFrame, model: PipelineModel,
@@ -287,7 +311,7 @@ def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """word, count, rank after the whole landed stream went through the running count."""
     out = fresh_path(spark, "streams", "word_count")
     query = start_word_count(_landed(spark, tables_dir), f"{out}/top", f"{out}/checkpoint",
-                             TO_THE_END)
+                             TO_THE_END, state_partitions=spark.sparkContext.defaultParallelism)
     _run_to_end(query)
     return rank_words(running_word_counts(spark, f"{out}/checkpoint"))
 
@@ -308,7 +332,8 @@ def first_line_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = saved_logistic_model(spark, tables_dir)
     out = fresh_path(spark, "streams", "first_line")
     query = start_first_line_scoring(_landed(spark, tables_dir), model, f"{out}/log",
-                                     f"{out}/checkpoint", TO_THE_END)
+                                     f"{out}/checkpoint", TO_THE_END,
+                                     state_partitions=spark.sparkContext.defaultParallelism)
     _run_to_end(query)
     flush_first_lines(spark, tables.tweet_lines(spark, tables_dir), model, f"{out}/log")
     return read_first_line_log(spark, f"{out}/log")
