@@ -233,20 +233,21 @@ def flush_first_lines(spark: SparkSession, lines: DataFrame, model: PipelineMode
     """At the end of a finite replay, log the seconds the watermark has not released yet.
 
     The replayed input is complete, so those seconds are final too; they are
-    computed from the same input and appended once, as the log's last epoch.
+    computed from the same input and appended once, in a ``final/<attempt>``
+    folder of their own (never an epoch folder a resumed stream could reuse).
+    Seconds already in the log, from the stream or an earlier flush, are skipped.
     """
     logged = read_first_line_log(spark, log_dir).select("Time")
     stamp = F.concat(F.unix_millis("batch_time").cast("string"), F.lit(" ms"))
     pending = first_lines(lines).join(logged, stamp == F.col("Time"), "left_anti")
-    epochs = completed_epochs(spark, log_dir)
-    last = max(epochs) + 1 if epochs else 0
     if not pending.isEmpty():
-        _log_first_lines(model, pending, f"{log_dir}/epoch={last}/{uuid.uuid4().hex}")
+        _log_first_lines(model, pending, f"{log_dir}/final/{uuid.uuid4().hex}")
 
 
 def read_first_line_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Time, Text, Sentiment of every logged batch."""
+    """Time, Text, Sentiment of every logged batch (stream epochs and final flushes)."""
     done = list(completed_epochs(spark, log_dir).values())
+    done += [f for f in _children(spark, f"{log_dir}/final") if _committed(spark, f)]
     if not done:
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).options(**LOG_CSV_OPTIONS).csv(done)
