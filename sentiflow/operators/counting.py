@@ -8,7 +8,7 @@ words (for instance those of one line retweeted many times) before the shuffle.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import split_words
@@ -92,3 +92,26 @@ def approximate_top_words(words: DataFrame, k: int = 10, capacity: int = 4095) -
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
     return top_rows(merged, rank_order(), k).select(
         "rank", "word", F.col("count").alias("est_count"))
+
+
+def windowed_word_counts(lines: DataFrame, window: str = "1 minute") -> DataFrame:
+    """window_start, word, count: word counts per tumbling window of ``received_at``.
+
+    Groups by the event-time window itself, so that on a stream with a watermark
+    each window's counts are final once the watermark passes its end.
+    """
+    words = lines.select("received_at", F.explode(split_words("line")).alias("word"))
+    counts = words.groupBy(F.window("received_at", window).alias("w"), "word").agg(
+        F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("window_start"), "word", "count")
+
+
+def rank_within_windows(counts: DataFrame, k: int = 10) -> DataFrame:
+    """window_start, rank, word, count: the ``k`` most frequent words of every window.
+
+    A ranking window with a limit: Spark keeps ``k`` rows per window and
+    partition before the shuffle.
+    """
+    by_count = Window.partitionBy("window_start").orderBy(*rank_order())
+    return (counts.withColumn("rank", F.row_number().over(by_count).cast("bigint"))
+            .where(F.col("rank") <= k).select("window_start", "rank", "word", "count"))

@@ -50,6 +50,12 @@ def running_top_words_timeline(spark: SparkSession, tables_dir: str) -> DataFram
         ensure_parallelism(tables.tweet_lines(spark, tables_dir, "received_at", "line")))
 
 
+def windowed_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """window_start, rank, word, count: the ten most frequent words of every minute."""
+    lines = ensure_parallelism(tables.tweet_lines(spark, tables_dir, "received_at", "line"))
+    return counting.rank_within_windows(counting.windowed_word_counts(lines, "1 minute"), 10)
+
+
 def batches_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """batch_time, n_lines of every second holding lines."""
     return batches.batches_with_lines(tables.tweet_lines(spark, tables_dir, "received_at"))
@@ -100,3 +106,15 @@ SELECT batch_time, pos, line_id, line FROM (
   FROM tweet_lines)
 WHERE pos <= 10
 """
+
+WINDOWED_TOP_WORDS_SQL = f"""
+SELECT window_start, rank, word, count FROM (
+  SELECT window_start, word, count,
+         row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank
+  FROM (SELECT window_start, word, count(*) AS count
+        FROM (SELECT time_bucket(INTERVAL 1 minute, received_at AT TIME ZONE 'UTC') AS window_start,
+                     unnest({duck.words('line')}) AS word
+              FROM tweet_lines)
+        GROUP BY window_start, word))
+WHERE rank <= 10
+"""

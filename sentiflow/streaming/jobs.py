@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentiflow.operators.batches import batch_preview, batch_second, first_per_batch
-from sentiflow.operators.counting import line_words, rank_order, rank_words
+from sentiflow.operators.counting import (line_words, rank_order, rank_within_windows,
+                                         rank_words, windowed_word_counts)
 from sentiflow.plans import training
 from sentiflow.plans.count_jobs import RANK_WORDS_SQL
 from sentiflow.plans.training_jobs import saved_logistic_model
@@ -157,6 +158,38 @@ def completed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def start_windowed_top_words(lines: DataFrame, out_dir: str, checkpoint_dir: str,
+                             trigger: dict | None = None, window: str = "1 minute",
+                             lateness: str = "15 minutes", k: int = 10,
+                             state_partitions: int | None = None) -> StreamingQuery:
+    """Publish the ``k`` most frequent words of every ``window`` once the window is final.
+
+    Counts per (window, word) are kept in state until the event-time watermark
+    (latest ``received_at`` minus ``lateness``) passes the window's end; append
+    mode then emits each final window whole, once, so it is ranked in its
+    micro-batch and written to ``out_dir/epoch=<n>/<attempt>``.
+    """
+    counts = windowed_word_counts(lines.withWatermark("received_at", lateness), window)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rank_within_windows(batch, k).write.parquet(f"{out_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
+
+    with _state_partitions(lines.sparkSession, state_partitions):
+        return (counts.writeStream.outputMode("append").foreachBatch(publish)
+                .option("checkpointLocation", checkpoint_dir)
+                .trigger(**(trigger or EVERY_SECOND)).start())
+
+
+def read_windowed_top_words(spark: SparkSession, out_dir: str) -> DataFrame:
+    """window_start, rank, word, count of every window published so far."""
+    done = list(completed_epochs(spark, out_dir).values())
+    if not done:
+        return spark.createDataFrame([], "window_start TIMESTAMP, rank BIGINT, word STRING, count BIGINT")
+    return spark.read.parquet(*done)
+
+
 # ---------------------------------------------------------------- scoring
 
 def scored_lines(lines: DataFrame, model: PipelineModel) -> DataFrame:

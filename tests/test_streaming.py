@@ -123,3 +123,15 @@ def test_stream_job_runs_all_three(spark, tmp_path, model):
     assert counts(spark, f"{out}/word_count/checkpoint")["good"] == 2
     assert spark.read.parquet(f"{out}/scoring/log").count() == 4
     assert any("Good day" in s for s in shown)
+
+
+def test_windowed_top_words_publishes_final_windows(spark, tmp_path):
+    src, out, ckpt = tmp_path / "lines", str(tmp_path / "top"), str(tmp_path / "ckpt")
+    land(src, 0)
+    land(src, 1)
+    for _ in range(2):
+        run(jobs.start_windowed_top_words(read_line_stream(spark, str(src), max_files_per_trigger=1),
+                                          out, ckpt, jobs.TO_THE_END, window="1 second",
+                                          lateness="0 seconds"))
+    rows = sorted((r["rank"], r.word, r["count"]) for r in jobs.read_windowed_top_words(spark, out).collect())
+    assert rows == [(1, "good", 2), (2, "", 1), (3, "day", 1), (4, "night", 1)]
