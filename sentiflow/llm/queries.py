@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm import bpe, repeated_passages, simhash, token_counts
+from sentiflow.llm import (bpe, decontamination, private_terms, quality, repeated_passages, simhash, site_lines,
+                           token_counts, warc_archive)
+from sentiflow.session import fresh_path
 from sentiflow.sources.tables import read_table
 
 # Texts above this many tokens do not fit the context of the models they are meant for.
@@ -47,3 +49,37 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(read_table(spark, tables_dir, "documents"))
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on an unusual share of its documents."""
+    return site_lines.drop_boilerplate_lines(read_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds at least four fifths of a benchmark item, with the item."""
+    return decontamination.contaminated(read_table(spark, tables_dir, "documents"),
+                                        read_table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in a web archive says, after writing the archive and reading it back."""
+    folder = fresh_path(spark, "warc")
+    warc_archive.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return warc_archive.read_records(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind, and its spans with those of revealing terms."""
+    found = private_terms.personal_data(read_table(spark, tables_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, F.lit(k).eqNullSafe)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(private_terms.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(private_terms.spans_text(F.col("base")), 256).alias("base_sha256"),
+                        private_terms.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, distances from the language's usual text, and the verdict for every document."""
+    return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
