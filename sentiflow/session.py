@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a table may have to be shipped whole to every task of a join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bytes a table may have to be shipped whole to every task of a join.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def build_session(master: str | None = None, app_name: str = "sentiflow",
@@ -73,14 +73,15 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join only after counting the rows of ``df``.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df``, computed once, with the hint to broadcast it if its rows are small enough together.
 
-    Above ``max_rows`` the frame is returned unchanged and the planner (with
-    adaptive execution) picks a shuffled join instead.
+    The size is that of the rows written as JSON, which is about what they take in
+    memory or more.  Larger frames get no hint, and the planner joins by a shuffle.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    df = materialize(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
