@@ -54,7 +54,8 @@ def distinct_word_estimate(words: DataFrame, lg_config_k: int = 16) -> DataFrame
     0.4% relative standard error at 16), and the sketches are merged; memory is
     bounded whatever the number of distinct words.
     """
-    sketch = F.hll_sketch_agg("word", lg_config_k)
+    # The sketch skips empty strings, but the empty word counts: it takes the words' hashes.
+    sketch = F.hll_sketch_agg(F.xxhash64("word"), lg_config_k)
     return words.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_words"))
 
 

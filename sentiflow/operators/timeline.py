@@ -19,29 +19,46 @@ Recomputing all counts for every second would cost seconds x words.  Instead:
 4. The exact top ``k`` among these candidates, per batch, is the answer: every
    word ranking above a top-``k`` word has a count at least the floor too.
 
-The per-batch floors have one value per second of the stream's time span and
-are shipped to the tasks; nothing else is collected.
+The floors are looked up by joins over range-partitioned counts: nothing that grows
+with the time span passes through the driver or a single task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import split_words
 from sentiflow.operators.batches import batch_second
-from sentiflow.operators.ranking import top_rows
+from sentiflow.operators.ranking import top_rows, with_global_rank
 from sentiflow.session import broadcast_if_small, materialize
 
 
+def _first_batch_above(counts: DataFrame, floors: DataFrame) -> DataFrame:
+    """cum, above: for every count the first batch whose floor exceeds it (null: none does).
+
+    Counts and floors are sorted together, largest first, in parallel; each partition
+    then adds the smallest batch of the partitions before it.
+    """
+    both = counts.select("cum", F.lit(None).cast("long").alias("b"), F.lit(0).alias("is_floor")).union(
+        floors.select("cum", "b", F.lit(1)))
+    placed = materialize(both.repartitionByRange(F.desc("cum")).withColumn("part", F.spark_partition_id()))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition: small by construction.
+    carried = (placed.groupBy("part").agg(F.min("b").alias("least"))
+               .select("part", F.min("least").over(before).alias("carried")))
+    so_far = (Window.partitionBy("part").orderBy(F.desc("cum"), "is_floor")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (placed.join(F.broadcast(carried), "part")
+            .select("cum", "is_floor", F.least(F.min("b").over(so_far), "carried").alias("above"))
+            .where("is_floor = 0").select("cum", "above"))
+
+
 def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFrame:
     """batch_time, rank, word, count: the top ``k`` cumulative word counts as of every batch."""
-    spark = lines.sparkSession
     stamped = lines.select(batch_second().alias("batch_time"), "line")
-    index = materialize(stamped.select("batch_time").distinct().select(
-        "batch_time", (F.row_number().over(Window.orderBy("batch_time")) - 1).alias("b")))
+    index = materialize(with_global_rank(stamped.select("batch_time").distinct(), [F.asc("batch_time")], "b")
+                        .withColumn("b", F.col("b") - 1))
     n_batches = index.count()
 
     words = stamped.select("batch_time", F.explode(split_words("line")).alias("word"))
@@ -51,7 +68,7 @@ def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFr
     events = materialize(inc.select(
         "word", "b",
         F.sum("inc").over(by_word.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.coalesce(F.lead("b").over(by_word), F.lit(n_batches)).alias("until")))
+        F.coalesce(F.lead("b").over(by_word), F.lit(n_batches).cast("long")).alias("until")))
 
     totals = events.groupBy("word").agg(F.max("cum").alias("count"))
     guide_words = top_rows(totals, [F.desc("count"), F.asc("word")], guides).select("word")
@@ -59,18 +76,9 @@ def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFr
              .select("cum", F.explode(F.sequence("b", F.col("until") - 1)).alias("b")))
     kth = (spans.groupBy("b").agg(F.sort_array(F.collect_list("cum"), asc=False).alias("cs"))
            .select("b", F.when(F.size("cs") >= k, F.get("cs", k - 1)).otherwise(0).alias("floor")))
-    floors = (index.join(kth, "b", "left").orderBy("b")
-              .select(F.coalesce("floor", F.lit(0)).alias("floor")))
-    floor_by_batch = np.array([r.floor for r in floors.collect()], dtype="int64")
-    shipped = spark.sparkContext.broadcast(floor_by_batch)
-
-    @F.pandas_udf("long")
-    def first_batch_above(counts: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(shipped.value, counts.to_numpy(), side="right"),
-                         dtype="int64")
-
-    live = (events.withColumn("end", F.least(F.col("until"), first_batch_above("cum")))
-            .where(F.col("end") > F.col("b")))
+    floors = kth.groupBy(F.col("floor").alias("cum")).agg(F.min("b").alias("b"))
+    live = (events.join(_first_batch_above(events.select("cum").distinct(), floors), "cum")
+            .withColumn("end", F.least("until", "above")).where(F.col("end") > F.col("b")))
     candidates = live.select("word", "cum", F.explode(F.sequence("b", F.col("end") - 1)).alias("b"))
     by_count = Window.partitionBy("b").orderBy(F.desc("cum"), F.asc("word"))
     top = (candidates.withColumn("rank", F.row_number().over(by_count).cast("bigint"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import term_frequencies
+from sentiflow.operators.ranking import with_global_rank
+from sentiflow.session import materialize
 
 # MLlib's default vocabulary size cap.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -42,8 +44,11 @@ def _count_cutoff(stats: DataFrame, size: int) -> int | None:
     return reached.agg(F.max("total_count")).first()[0]
 
 
-def rank_terms(stats: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` terms by total_count descending, then term; adds 0-based term_index."""
+def rank_terms(stats: DataFrame, size: int | None) -> DataFrame:
+    """The first ``size`` terms (None: all) by total_count descending, then term; adds 0-based term_index."""
+    if size is None:
+        ranked = with_global_rank(stats, [F.desc("total_count"), F.asc("term")], "place")
+        return ranked.select("term", (F.col("place") - 1).cast("int").alias("term_index"), "doc_freq", "total_count")
     cutoff = _count_cutoff(stats, size)
     if cutoff is not None:
         stats = stats.where(F.col("total_count") >= cutoff)
@@ -54,20 +59,24 @@ def rank_terms(stats: DataFrame, size: int) -> DataFrame:
 
 
 def build_vocabulary(docs: DataFrame, terms_col: str, min_df: int = 1,
-                     size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+                     size: int | None = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """term, term_index, doc_freq, total_count of the fitted vocabulary.
 
-    The result is cached (it is at most ``size`` rows) and computed once.
+    With ``size`` None every term with ``min_df`` documents is in.  The result is
+    computed once and checkpointed, so nothing stays cached.
     """
     stats = term_statistics(docs, terms_col).where(F.col("doc_freq") >= min_df).persist()
     try:
-        vocab = rank_terms(stats, size).persist()
-        vocab.count()
-        return vocab
+        return materialize(rank_terms(stats, size))
     finally:
         stats.unpersist()
 
 
 def vocabulary_terms(vocab: DataFrame) -> list[str]:
-    """The terms in index order (at most the vocabulary size cap, so bounded)."""
+    """The terms in index order.
+
+    They pass through the driver, because MLlib's vectorizer holds its vocabulary as
+    a local array; the floor on document frequency keeps that array far below the
+    number of distinct words.
+    """
     return [r.term for r in vocab.orderBy("term_index").select("term").collect()]

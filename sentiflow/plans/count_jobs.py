@@ -66,11 +66,6 @@ def first_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.first_per_batch(tables.tweet_lines(spark, tables_dir))
 
 
-def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """batch_time, pos, line_id, line: the first ten lines of every second."""
-    return batches.batch_preview(tables.tweet_lines(spark, tables_dir), 10)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 WORD_COUNTS_SQL = f"""

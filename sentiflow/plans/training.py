@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators.split import TEST, TRAIN, with_hash_split
 from sentiflow.operators.vocabulary import build_vocabulary, vocabulary_terms
-from sentiflow.session import ensure_parallelism
 
 PREDICTION = "prediction"
 FEATURES = "features"
@@ -65,12 +64,12 @@ class Preset:
     name: str
     train_below: int  # hash buckets below this train, the rest test
     min_df: int
-    vocab_size: int
+    vocab_size: int | None  # None: every term with min_df rows
     make_classifier: Callable[[int], Estimator]
 
 
-LOGISTIC = Preset("logistic", 80, 10, 1 << 18, logistic_regression)
-TREE = Preset("tree", 80, 30, 1 << 18, decision_tree)
+LOGISTIC = Preset("logistic", 80, 10, None, logistic_regression)
+TREE = Preset("tree", 80, 30, None, decision_tree)
 PERCEPTRON = Preset("perceptron", 70, 1, 3000, perceptron)
 PRESETS = {p.name: p for p in (LOGISTIC, TREE, PERCEPTRON)}
 
@@ -117,12 +116,16 @@ def fit_and_evaluate(rows: DataFrame, preset: Preset, kind: str = TOKENS) -> Fit
     """Split ``rows`` (label, text, ...) by the hash of the text, fit on the training side only,
     and measure accuracy on the test side.
 
+    ``rows`` that already have a ``side`` column keep it and need no text.
+
     Raises ``ValueError`` on an empty training side or an empty vocabulary.
     """
     stages, terms_col = feature_stages(kind)
     prep = PipelineModel(stages=stages)
-    split = with_hash_split(rows, "text", preset.train_below)
-    prepared = prep.transform(ensure_parallelism(split)).persist(StorageLevel.MEMORY_AND_DISK)
+    if "side" not in rows.columns:
+        rows = with_hash_split(rows, "text", preset.train_below)
+    # Cached for the passes of the fit: only what they read, not the texts and tokens on the way.
+    prepared = prep.transform(rows).select("label", "side", terms_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = prepared.where(F.col("side") == TRAIN)
         test = prepared.where(F.col("side") == TEST)
@@ -136,7 +139,6 @@ def fit_and_evaluate(rows: DataFrame, preset: Preset, kind: str = TOKENS) -> Fit
         else:
             vocab = build_vocabulary(train, terms_col, preset.min_df, preset.vocab_size)
             terms = vocabulary_terms(vocab)
-            vocab.unpersist()
             if not terms:
                 raise ValueError(f"empty vocabulary: no term in at least {preset.min_df} "
                                  "training rows")

@@ -19,7 +19,7 @@ from sentiflow.operators import cleaning, split, vocabulary
 from sentiflow.operators.lemmas import lemma_lookup, lemmatize_column
 from sentiflow.plans import training
 from sentiflow.sources import csv_lines, tables
-from sentiflow.session import ensure_parallelism, fresh_path, input_key, work_path
+from sentiflow.session import ensure_parallelism, fresh_path, input_key, path_exists, work_path
 
 METRICS_SCHEMA = "n_train BIGINT, n_test BIGINT, n_terms BIGINT, accuracy DOUBLE"
 JOB_METRICS_SCHEMA = ("n_read BIGINT, n_rejected BIGINT, n_train BIGINT, n_test BIGINT, "
@@ -34,13 +34,14 @@ def logistic_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def saved_logistic_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Load the model saved by ``train_logistic``, training it first if there is none."""
+    """Load the model saved by ``train_logistic``, training it first if there is none.
+
+    A model that is there but cannot be read raises an error and is left as it is.
+    """
     path = logistic_model_path(spark, tables_dir)
-    try:
-        return training.load_model(path)
-    except Exception:  # no model saved yet for these tables
+    if not path_exists(spark, path):
         train_logistic(spark, tables_dir)
-        return training.load_model(path)
+    return training.load_model(path)
 
 
 # ---------------------------------------------------------------- rows
@@ -81,8 +82,10 @@ def _tokenized_side(spark: SparkSession, tables_dir: str, preset: training.Prese
 
 
 def _preset_vocabulary(spark: SparkSession, tables_dir: str, preset: training.Preset) -> DataFrame:
+    """The preset's most frequent terms, at most MLlib's default size; training itself may use more."""
     docs = _tokenized_side(spark, tables_dir, preset)
-    return vocabulary.build_vocabulary(docs, "words", preset.min_df, preset.vocab_size)
+    return vocabulary.build_vocabulary(docs, "words", preset.min_df,
+                                       preset.vocab_size or vocabulary.DEFAULT_VOCAB_SIZE)
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,13 +126,18 @@ def load_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_row_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """file_name, line_no, reason, line: the CSV data lines training must not use."""
+    """file_name, line_no, reason, line: the CSV data lines training must not use.
+
+    They are written to a new quarantine table, and the result reads that table.
+    """
     lines = tables.tweet_csv_lines(spark, tables_dir)
     data = lines.where((F.col("line_no") != 1) & ~csv_lines.is_blank(F.col("line")))
     fields = F.from_csv(F.col("line"), csv_lines.LABELLED_CSV_SCHEMA, csv_lines.CSV_OPTIONS)
     parsed = data.select("file_name", "line_no", "line", fields.alias("f")).select(
         "file_name", "line_no", "line", "f.label", "f.original_text")
-    return cleaning.training_rejects(parsed)
+    quarantine = fresh_path(spark, "quarantine", input_key(tables_dir), "rejects")
+    cleaning.training_rejects(parsed).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def run_csv_training(spark: SparkSession, lines: DataFrame, preset: training.Preset,
@@ -167,7 +175,7 @@ def _csv_job(spark: SparkSession, tables_dir: str, preset: training.Preset,
     key = input_key(tables_dir)
     quarantine = fresh_path(spark, "quarantine", key, f"{preset.name}_rejects")
     model_path = work_path(spark, "models", key, f"{preset.name}_csv") if save else None
-    return run_csv_training(spark, tables.tweet_csv_lines(spark, tables_dir), preset,
+    return run_csv_training(spark, ensure_parallelism(tables.tweet_csv_lines(spark, tables_dir)), preset,
                             quarantine, model_path)
 
 
@@ -260,9 +268,11 @@ def train_logistic_normalized(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def train_logistic_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logistic preset on lexicon lemmas instead of raw tokens."""
-    rows = training_rows(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id())
+    rows = split.with_hash_split(training_rows(spark, tables_dir), "text", training.LOGISTIC.train_below)
     lookup = lemma_lookup(tables.lemma_lexicon(spark, tables_dir))
-    lemmas = lemmatize_column(rows, "_row", "text", lookup, "lemmas")
+    # Token rows carry the label and the side, not the text they come from.
+    lemmas = lemmatize_column(rows.withColumn("_row", F.monotonically_increasing_id()), "_row", "text",
+                              lookup, "lemmas", carry=("label", "side"))
     result = _fit(spark, tables_dir, training.LOGISTIC, training.LEMMAS, rows=lemmas.drop("_row"))
     result.release()
     return _metrics_row(spark, result)

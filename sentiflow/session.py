@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -59,8 +60,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_key(path: str) -> str:
-    """A short stable name for an input folder, to keep outputs of different inputs apart."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    """A short stable name for an input folder, to keep outputs of different inputs apart.
+
+    Only plain local paths depend on the working directory; a path with a scheme
+    (``hdfs://``, ``s3a://``) means the same from anywhere.
+    """
+    full = path.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+    return hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]
+
+
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store that Spark reads; None if it is missing."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(where) if store.exists(where) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return path_status(spark, path) is not None
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -94,7 +111,8 @@ def ensure_parallelism(df: DataFrame) -> DataFrame:
     """Spread a frame that arrives in fewer partitions than the cluster has cores.
 
     Small inputs often arrive as a single file and thus a single partition;
-    training on it would use one core.  Large inputs are left untouched.
+    training on it would use one core.  Large inputs are left untouched.  ``df`` must
+    be a scan without a shuffle: counting the partitions of one would run it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -16,18 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiflow.session import path_status
+
+# Files that one micro-batch reads.
+MAX_BYTES_PER_TRIGGER = 8 << 30
 LINE_SCHEMA = "line_id BIGINT, received_at TIMESTAMP, line STRING"
 
 
 def read_line_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the landed line files in ``folder`` (only names matching ``file_pattern``)."""
+                     max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Stream the landed line files in ``folder`` (only names matching ``file_pattern``).
+
+    A micro-batch takes about ``max_bytes_per_trigger`` of files, so a backlog is
+    worked off in steps that each keep their progress.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger)).parquet(folder)
+
+
+def read_landed_table(spark: SparkSession, path: str,
+                      max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Stream a landed table from its start, be it one Parquet file or a folder of part files."""
+    status = path_status(spark, path)
+    if status is None or status.isDirectory():
+        return read_line_stream(spark, path, max_bytes_per_trigger=max_bytes_per_trigger)
+    folder, _, name = path.rpartition("/")
+    return read_line_stream(spark, folder or ".", name, max_bytes_per_trigger)
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import sys
 import uuid
 from contextlib import contextmanager
+from itertools import groupby
 from typing import Callable
 
 from pyspark.ml import PipelineModel
@@ -39,8 +40,9 @@ from sentiflow.plans.count_jobs import RANK_WORDS_SQL
 from sentiflow.plans.training_jobs import saved_logistic_model
 from sentiflow.session import fresh_path
 from sentiflow.sources import tables
-from sentiflow.sources.line_stream import read_line_stream
+from sentiflow.sources.line_stream import read_landed_table, read_line_stream
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EVERY_SECOND = {"processingTime": "1 second"}
 TO_THE_END = {"availableNow": True}
 # CSV settings of the prediction log: keep text exactly (outer spaces, empty lines),
@@ -65,17 +67,20 @@ def _state_partitions(spark: SparkSession, n: int | None):
 
     A streaming query copies the session's settings when it starts, and its
     stateful operators keep their partition count for the life of the checkpoint.
+    State goes to RocksDB on local disk whatever the session says: one counter for
+    each word, forever, is too much for the JVM heap.
     """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    if n is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(n)
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 # ---------------------------------------------------------------- running word count
@@ -98,10 +103,10 @@ def start_word_count(lines: DataFrame, top_dir: str, checkpoint_dir: str,
     def publish(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         candidates = batch.select("word", "count")
-        earlier = {e: p for e, p in completed_epochs(spark, top_dir).items() if e < epoch_id}
+        # Every micro-batch publishes, so the one before it has the top words so far.
+        earlier = completed_attempt(spark, f"{top_dir}/epoch={epoch_id - 1}")
         if earlier:
-            candidates = candidates.unionByName(
-                spark.read.parquet(earlier[max(earlier)]).select("word", "count"))
+            candidates = candidates.unionByName(spark.read.parquet(earlier).select("word", "count"))
         best = (candidates.groupBy("word").agg(F.max("count").alias("count"))
                 .orderBy(*rank_order()).limit(top).collect())
         ranked = spark.createDataFrame([(i + 1, r.word, r["count"]) for i, r in enumerate(best)],
@@ -145,6 +150,11 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def completed_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
+    """One fully written attempt folder of an epoch, or None."""
+    return min((a for a in _children(spark, epoch_dir) if _committed(spark, a)), default=None)
+
+
 def completed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
     """epoch -> one fully written attempt folder below ``root/epoch=<n>/``."""
     out = {}
@@ -152,9 +162,9 @@ def completed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
         name = epoch_dir.rstrip("/").rsplit("/", 1)[-1]
         if not name.startswith("epoch="):
             continue
-        done = sorted(a for a in _children(spark, epoch_dir) if _committed(spark, a))
+        done = completed_attempt(spark, epoch_dir)
         if done:
-            out[int(name.split("=", 1)[1])] = done[0]
+            out[int(name.split("=", 1)[1])] = done
     return out
 
 
@@ -288,10 +298,15 @@ def read_first_line_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def start_preview(lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None,
                   n: int = 10, show: Callable[[str], None] = _stderr) -> StreamingQuery:
-    """Show the first ``n`` lines of every second in each micro-batch."""
+    """Show the first ``n`` lines of every second in each micro-batch.
+
+    The lines are fetched a partition at a time, so a backlog of many seconds does not
+    gather in the driver.
+    """
     def preview(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch_preview(batch, n).orderBy("batch_time", "pos").collect()
-        show(_format_rows(f"lines of batch {epoch_id}:", rows))
+        rows = batch_preview(batch, n).orderBy("batch_time", "pos").toLocalIterator()
+        for second, lines_of_second in groupby(rows, key=lambda row: row.batch_time):
+            show(_format_rows(f"lines of batch {epoch_id}, {second}:", lines_of_second))
 
     return (lines.writeStream.foreachBatch(preview).option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or EVERY_SECOND)).start())
@@ -321,6 +336,9 @@ def start_stream_job(spark: SparkSession, lines_folder: str, model_path: str, ou
 
 
 # ---------------------------------------------------------------- replays of a landed table
+#
+# Each replay keeps its checkpoint and output in ``work_dir``, by default a new folder.
+# Called again with the folder of a replay that was stopped, it goes on where that one ended.
 
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
@@ -329,31 +347,39 @@ def _run_to_end(query: StreamingQuery) -> None:
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_line_stream(spark, tables_dir, f"{tables.TWEET_LINES}.parquet")
+    return read_landed_table(spark, tables.table_path(tables_dir, tables.TWEET_LINES))
+
+
+def stream_preview(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                   show: Callable[[str], None] = _stderr) -> DataFrame:
+    """batch_time, pos, line_id, line: the first ten lines of every second, each shown as its batch completes."""
+    out = work_dir or fresh_path(spark, "streams", "preview")
+    _run_to_end(start_preview(_landed(spark, tables_dir), f"{out}/checkpoint", TO_THE_END, show=show))
+    return batch_preview(tables.tweet_lines(spark, tables_dir), 10)
 
 
-def line_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """line_id, received_at, line of every landed row, read through the streaming source."""
-    out = fresh_path(spark, "streams", "lines")
+    out = work_dir or fresh_path(spark, "streams", "lines")
     query = (_landed(spark, tables_dir).writeStream.format("parquet").option("path", f"{out}/data")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(**TO_THE_END).start())
     _run_to_end(query)
     return spark.read.schema("line_id BIGINT, received_at TIMESTAMP, line STRING").parquet(f"{out}/data")
 
 
-def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_word_count_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """word, count, rank after the whole landed stream went through the running count."""
-    out = fresh_path(spark, "streams", "word_count")
+    out = work_dir or fresh_path(spark, "streams", "word_count")
     query = start_word_count(_landed(spark, tables_dir), f"{out}/top", f"{out}/checkpoint",
                              TO_THE_END, state_partitions=spark.sparkContext.defaultParallelism)
     _run_to_end(query)
     return rank_words(running_word_counts(spark, f"{out}/checkpoint"))
 
 
-def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """batch_time, line_id, text, prediction of every landed row, from the prediction log."""
     model = saved_logistic_model(spark, tables_dir)
-    out = fresh_path(spark, "streams", "scoring")
+    out = work_dir or fresh_path(spark, "streams", "scoring")
     query = start_scoring(_landed(spark, tables_dir), model, f"{out}/log", f"{out}/checkpoint",
                           TO_THE_END)
     _run_to_end(query)
@@ -361,10 +387,10 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              "prediction DOUBLE").parquet(f"{out}/log")
 
 
-def first_line_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_line_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Time, Text, Sentiment: the first line of every second, scored and logged as strings."""
     model = saved_logistic_model(spark, tables_dir)
-    out = fresh_path(spark, "streams", "first_line")
+    out = work_dir or fresh_path(spark, "streams", "first_line")
     query = start_first_line_scoring(_landed(spark, tables_dir), model, f"{out}/log",
                                      f"{out}/checkpoint", TO_THE_END,
                                      state_partitions=spark.sparkContext.defaultParallelism)

@@ -100,7 +100,7 @@ def test_streams_equal_batch(spark, tables_dir):
     assert Counter(r.Sentiment for r in first).keys() <= {"[0.0]", "[1.0]"}
 
 
-@pytest.mark.parametrize("job", [count_jobs.running_top_words_timeline, count_jobs.stream_preview,
+@pytest.mark.parametrize("job", [count_jobs.running_top_words_timeline,
                                  text_jobs.lemma_counts, text_jobs.count_vectorize])
 def test_other_jobs_run(spark, tables_dir, job):
     assert job(spark, tables_dir).count() > 0

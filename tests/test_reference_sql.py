@@ -20,7 +20,7 @@ CASES = {
     "windowed_top_words": (count_jobs.windowed_top_words, count_jobs.WINDOWED_TOP_WORDS_SQL),
     "batches_with_lines": (count_jobs.batches_with_lines, count_jobs.BATCHES_WITH_LINES_SQL),
     "first_per_batch": (count_jobs.first_per_batch, count_jobs.FIRST_PER_BATCH_SQL),
-    "stream_preview": (count_jobs.stream_preview, count_jobs.STREAM_PREVIEW_SQL),
+    "stream_preview": (stream_jobs.stream_preview, count_jobs.STREAM_PREVIEW_SQL),
     "tokenize": (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     "explode_words": (text_jobs.explode_words, text_jobs.EXPLODE_WORDS_SQL),
     "normalize_text": (text_jobs.normalize_text, text_jobs.NORMALIZE_TEXT_SQL),

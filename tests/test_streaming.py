@@ -89,7 +89,7 @@ def test_first_line_scoring(spark, tmp_path, model):
     land(src, 0)
     land(src, 1)
     for _ in range(2):
-        run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_files_per_trigger=1),
+        run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_bytes_per_trigger=1),
                                           model, log, ckpt, jobs.TO_THE_END, lateness="0 seconds"))
     streamed = [tuple(r) for r in jobs.read_first_line_log(spark, log).collect()]
     assert streamed == [("1704067200000 ms", "Good day", "[1.0]")]
@@ -103,7 +103,7 @@ def test_first_line_waits_for_late_rows(spark, tmp_path, model):
     src, log, ckpt = tmp_path / "lines", str(tmp_path / "log"), str(tmp_path / "ckpt")
     land(src, 1)
     land(src, 0)  # lands later but was received earlier
-    run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_files_per_trigger=1),
+    run(jobs.start_first_line_scoring(read_line_stream(spark, str(src), max_bytes_per_trigger=1),
                                       model, log, ckpt, jobs.TO_THE_END, lateness="5 seconds"))
     assert jobs.read_first_line_log(spark, log).count() == 0
     jobs.flush_first_lines(spark, spark.read.parquet(str(src)), model, log)
@@ -130,7 +130,7 @@ def test_windowed_top_words_publishes_final_windows(spark, tmp_path):
     land(src, 0)
     land(src, 1)
     for _ in range(2):
-        run(jobs.start_windowed_top_words(read_line_stream(spark, str(src), max_files_per_trigger=1),
+        run(jobs.start_windowed_top_words(read_line_stream(spark, str(src), max_bytes_per_trigger=1),
                                           out, ckpt, jobs.TO_THE_END, window="1 second",
                                           lateness="0 seconds"))
     rows = sorted((r["rank"], r.word, r["count"]) for r in jobs.read_windowed_top_words(spark, out).collect())

@@ -54,7 +54,7 @@ def test_vocabulary_uses_training_side_only(spark):
     result = training.fit_and_evaluate(separable(spark), training.PERCEPTRON)
     try:
         vocab = set(result.model.stages[2].vocabulary)
-        test_terms = {r.text.split()[-1] for r in result.test_scored.collect()}
+        test_terms = {r.words[-1] for r in result.test_scored.collect()}
         assert vocab and not (vocab & test_terms)
         assert result.n_terms == len(vocab)
     finally:
