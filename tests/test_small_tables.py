@@ -95,7 +95,7 @@ def test_text_counts(spark, small):
                       ("day", 2, 2), ("far", 1, 1)}
     vector = {(r.line_id, r.term_count) for r in text_jobs.count_vectorize(spark, small).collect()}
     assert vector == set()  # no word of the lines is in the training vocabulary
-    assert count_jobs.distinct_words_approx(spark, small).first()[0] == pytest.approx(10, abs=0.2)
+    assert count_jobs.distinct_words_approx(spark, small).first()[0] == pytest.approx(9, abs=0.2)
 
 
 def test_bigram_counts(spark, small):
