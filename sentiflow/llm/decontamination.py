@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sentiflow.llm.passages import mixed, window_hashes
+from sentiflow.llm.row_keys import ROW_KEY, with_row_key
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -146,7 +147,9 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
-    """The rows of ``docs`` that contain no test item; rows without an id stay."""
-    hit = contaminated(docs, items, id_column, **settings).select(id_column).distinct()
-    return docs.join(hit, id_column, "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      **settings) -> DataFrame:
+    """The rows of ``docs`` that contain no test item, each judged by itself even if its id is null or repeated."""
+    keyed = with_row_key(docs, id_column, text_column)
+    hit = contaminated(keyed, items, ROW_KEY, text_column, **settings).select(ROW_KEY).distinct()
+    return keyed.join(hit, ROW_KEY, "left_anti").select(*docs.columns)

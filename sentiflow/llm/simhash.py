@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.llm.arrow_text import text_struct
 from sentiflow.llm.components import connected_components
+from sentiflow.llm.row_keys import ROW_KEY, with_row_key
 from sentiflow.session import materialize
 
 SEGMENTS = 8
@@ -131,13 +132,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
                          shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays.
 
-    Columns stay as they are.  Rows without an id take no part and stay; of rows
-    that repeat both id and text one stays.
+    Columns stay as they are.  If several rows of a group share that id one of them stays;
+    a row without an id stays only if no row of its group has one.
     """
-    groups = simhash_groups(docs.where(F.col(id_column).isNotNull()), id_column, text_column,
-                            shingle_words, max_bits)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    text_hash = "__text_hash"
-    unique = (docs.join(kept, id_column, "left_semi").select(*docs.columns, F.xxhash64(text_column).alias(text_hash))
-              .dropDuplicates([id_column, text_hash]).select(*docs.columns))
-    return docs.where(F.col(id_column).isNull()).union(unique)
+    keyed = with_row_key(docs, id_column, text_column)
+    kept = (simhash_groups(keyed, ROW_KEY, text_column, shingle_words, max_bits)
+            .where(F.col(ROW_KEY) == F.col("component_id")).select(ROW_KEY).distinct())
+    return keyed.join(kept, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(*docs.columns)
