@@ -30,7 +30,8 @@ NEAR_CHARS = 40
 _EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@"
           r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"[0-9](?:[ -]?+[0-9])++"
+# Shorter runs of digits are no cards; matching them would make texts full of numbers slow.
+_CARD = r"[0-9](?:[ -]?+[0-9]){11,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}@])"

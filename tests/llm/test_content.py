@@ -11,7 +11,7 @@ from sentiflow.llm import chat_examples, decontamination, private_terms, quality
 PRIVATE = [
     "a@b.com_x@y.com", "é😀 x@y.z.w. 1.2.3.4.5.6.7.8 999.1.1.1 001.002.003.004",
     "4111 1111 1111 1111 4111-1111-1111-1112", "+1 (234) 567-8901, ++12 345 6789--",
-    "a" * 50000 + " @b.c a@b a@b..c a@-.-", "4111111111111111@x.yz 000.0.0.0 12 34", "", None,
+    "a" * 50000 + " @b.c a@b a@b..c a@-.-", "4111111111111111@x.yz 000.0.0.0 12 34", "", None, "12 x " * 60000,
     "+1234567890 4111111111111111 1.1.1.1 a@b.co", "1.2.3 +1 2 a%b+c@d-e.f-g.h@i.j @@a@@b.c@d.e"]
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
             "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
