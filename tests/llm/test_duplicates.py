@@ -100,3 +100,10 @@ def test_site_boilerplate(spark):
     assert site_lines.drop_boilerplate_lines(table.limit(0)).columns == table.columns
     hosts = spark.createDataFrame([("HTTPS://u@WWW.x.example:80/a?b",), ("nothing",), (None,)], "url string")
     assert [r[0] for r in hosts.select(site_lines.host_of(F.col("url"))).collect()] == ["www.x.example", None, None]
+
+
+def test_frame_on_few_of_a_sites_pages(spark):
+    pages = [(i, "a.example", "Menu\n" * (i < 12) + f"story {i}, told at some length") for i in range(150)]
+    table = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    cleaned = site_lines.drop_boilerplate_lines(table)
+    assert {r.text for r in cleaned.collect()} == {f"story {i}, told at some length" for i in range(150)}
