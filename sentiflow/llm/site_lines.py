@@ -10,8 +10,8 @@ from sentiflow.session import broadcast_if_small
 # A line on more than this share of a site's pages is boilerplate: frames that only part
 # of the pages have reach about a tenth, lines of content stay below a twentieth ...
 MAX_RATIO = 0.05
-# ... if it stands on at least so many pages: shares mean little on small sites.
-MIN_PAGES = 10
+# ... if it stands on at least so many pages, for one or two make no pattern.
+MIN_PAGES = 3
 # Pages that would lose more of their text than this are copies of each other, not
 # content in a common frame.  They stay whole, for near-duplicate removal to judge.
 MAX_LOSS = 0.8

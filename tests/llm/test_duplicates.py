@@ -107,3 +107,11 @@ def test_frame_on_few_of_a_sites_pages(spark):
     table = spark.createDataFrame(pages, "doc_id long, source string, text string")
     cleaned = site_lines.drop_boilerplate_lines(table)
     assert {r.text for r in cleaned.collect()} == {f"story {i}, told at some length" for i in range(150)}
+
+
+def test_frame_of_a_small_site(spark):
+    pages = [(i, "a.example", f"Menu\nstory {i}, told at some length") for i in range(5)]
+    pages += [(i, "b.example", f"Menu\nstory {i}, told at some length") for i in range(5, 7)]  # two make no pattern
+    table = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    cleaned = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()}
+    assert cleaned == {i: text.removeprefix("Menu\n") if i < 5 else text for i, _, text in pages}
