@@ -12,9 +12,6 @@ from sentiflow.session import broadcast_if_small
 MAX_RATIO = 0.05
 # ... if it stands on at least so many pages, for one or two make no pattern.
 MIN_PAGES = 3
-# Pages that would lose more of their text than this are copies of each other, not
-# content in a common frame.  They stay whole, for near-duplicate removal to judge.
-MAX_LOSS = 0.8
 
 
 def host_of(url: Column) -> Column:
@@ -30,32 +27,34 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, max_ratio: float =
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Keys of every site's boilerplate lines: ``site``, ``lines`` (array of bigint).
 
-    A line counts once for a page.  A site has at most (lines of its average page /
-    ``max_ratio``) such lines, so the arrays are short whatever the size of the site.
+    A line counts once for a page, and pages with the same lines count as one, so that
+    copies do not make their own content look like a frame.  A site has at most (lines of
+    its average page / ``max_ratio``) such lines, so the arrays are short whatever the
+    size of the site.
     """
-    pages = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.col(text).alias("text"))
+    filled = F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line, F.lit(" \t\r")) != "")
+    pages = (pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(site).alias("site"), F.array_distinct(F.transform(filled, _line_key)).alias("lines")).distinct())
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(" \t\r")) != "")
-    lines = pages.select("site", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line"))
+    lines = pages.select("site", F.explode("lines").alias("line"))
     return (lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
             .join(totals, "site").where(F.col("n") > F.col("pages") * max_ratio)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                           max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES,
-                           max_loss: float = MAX_LOSS) -> DataFrame:
+                           max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """All rows of ``pages`` with the boilerplate lines cut out of their text; columns stay as they are.
 
     Lines are compared without outer spaces, tabs and carriage returns; blank lines
-    stay.  Null texts, and pages without a site, stay as they are; repeated rows count
-    as pages of their own; an empty table gives no rows.
+    stay.  Every boilerplate line goes, however little else its page has, so pages that
+    differ in a few lines only may keep just those.  Null texts, and pages without a site,
+    stay as they are; an empty table gives no rows.
     """
     marked = broadcast_if_small(boilerplate_lines(pages, site, text, max_ratio, min_pages)
                                 .select(F.col("site").alias("__site"), F.col("lines").alias("__lines")))
     kept = F.array_join(F.filter(F.split(F.col(text), "\n"),
                                  lambda line: ~F.array_contains(F.col("__lines"), _line_key(line))), "\n")
-    joined = pages.join(marked, F.col(site) == F.col("__site"), "left").withColumn(
-        "__kept", F.when(F.col("__lines").isNotNull(), kept))
-    cleaned = F.when(F.length("__kept") >= F.length(text) * (1 - max_loss), F.col("__kept")).otherwise(F.col(text))
+    joined = pages.join(marked, F.col(site) == F.col("__site"), "left")
+    cleaned = F.when(F.col("__lines").isNotNull(), kept).otherwise(F.col(text))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(c) for c in pages.columns])

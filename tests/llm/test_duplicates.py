@@ -115,3 +115,12 @@ def test_frame_of_a_small_site(spark):
     table = spark.createDataFrame(pages, "doc_id long, source string, text string")
     cleaned = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()}
     assert cleaned == {i: text.removeprefix("Menu\n") if i < 5 else text for i, _, text in pages}
+
+
+def test_frames_of_short_and_of_copied_pages(spark):
+    frame = "Menu of this site, with all its many entries"
+    pages = [(i, "a.example", f"{frame}\nstory {i}\n{frame}") for i in range(20)]
+    pages += [(i, "a.example", f"{frame}\nprinted again\nand again\n{frame}") for i in range(20, 40)]
+    table = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    cleaned = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()}
+    assert cleaned == {i: f"story {i}" if i < 20 else "printed again\nand again" for i in range(40)}
