@@ -5,7 +5,7 @@ and phone numbers.  Other words may disclose them too: if a term hardly ever occ
 without one address near it, then whoever reads the term knows the address.  Counted
 over the whole corpus, the pointwise mutual information of term and entity, as a share
 of the entity's own information content, says how much is disclosed (1: everything).
-Terms beyond a threshold are removed like the data itself.
+Terms beyond a threshold are removed like the data itself, wherever they stand.
 
 All work is done by Spark's own functions.
 """
@@ -38,10 +38,10 @@ _TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}@])"
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
-def _matches(text: Column, pattern: str, kind: str, offset: Column | int = 0) -> Column:
+def _matches(text: Column, pattern: Column | str, kind: str, offset: Column | int = 0) -> Column:
     """Start, kind, end and value of every leftmost non-overlapping match, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    gaps = F.split(text, F.lit(pattern), -1)
 
     def add(spans: Column, pair: Column) -> Column:
         start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(offset).cast("long")) + F.length(pair["gap"])
@@ -123,32 +123,44 @@ def revealing_terms(contexts: DataFrame, texts: DataFrame, max_disclosure: float
             .where(F.col("disclosure") >= max_disclosure).select("term", "entity", "disclosure"))
 
 
+def _terms_among(text: Column, words: Column, base: Column) -> Column:
+    """Spans of every occurrence of ``words`` as terms of the text, except inside the spans of ``base``."""
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}@])"))
+    return F.filter(_matches(text, pattern, "term"), lambda t: ~F.exists(
+        base, lambda e: (e["start"] <= t["start"]) & (t["end"] <= e["end"])))
+
+
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Everything personal in every text: the id column, ``base`` and ``spans``.
 
-    ``base`` has the data found by pattern, ``spans`` also the terms near it that
-    disclose it; both are sorted arrays of ``start``, ``kind`` (position in ``KINDS``),
-    ``end`` and ``value``.  Texts without such data have no terms either.  A null text
-    counts as empty, repeated rows repeat their result, an empty table gives no rows,
-    and other columns are ignored.
+    ``base`` has the data found by pattern, ``spans`` also the terms that disclose such
+    data; both are sorted arrays of ``start``, ``kind`` (position in ``KINDS``), ``end``
+    and ``value``.  A term is found by the company it keeps near the data, but marked
+    wherever it stands, also in texts without the data: there it is what gives them away.
+    A null text counts as empty, repeated rows repeat their result, an empty table gives
+    no rows, and other columns are ignored.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    found = texts.withColumn("base", find_personal_data(F.col("text")))
     near = F.when(F.size("base") > 0, F.flatten(F.transform("base", lambda e: F.transform(
         _terms_near(F.col("text"), e), lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), F.lower(e["value"]).alias("entity"), t.alias("span"))))))
-    found = materialize(texts.withColumn("base", find_personal_data(F.col("text")))
-                        .select(F.monotonically_increasing_id().alias("row"), "id", "base", near.alias("near"),
-                                F.when(F.size("base") > 0, F.xxhash64("text")).alias("text_hash")))
-    contexts = found.select("row", "text_hash", F.explode("near").alias("n")).select("row", "text_hash", "n.*")
-    revealing = revealing_terms(contexts, texts.select("text"), max_disclosure, min_support)
-    terms = (contexts.join(revealing, ["term", "entity"]).groupBy("row")
-             .agg(F.collect_set("span").alias("terms")))
-    return (found.select("row", "id", "base").join(terms, "row", "left")
+            F.lower(t["value"]).alias("term"), F.lower(e["value"]).alias("entity"))))))
+    # The outer form, for the other one would search every text a second time to filter it.
+    contexts = materialize(found.select("text_hash", F.explode_outer(near).alias("n")).where(F.col("n").isNotNull())
+                           .select("text_hash", "n.*"))
+    revealing = broadcast_if_small(revealing_terms(contexts, texts.select("text"), max_disclosure, min_support)
+                                   .select("term").distinct())
+    words = texts.select("text_hash", F.explode_outer(F.array_distinct(
+        F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("word"))
+    marked = broadcast_if_small(words.join(revealing, F.lower("word") == F.col("term"), "left_semi")
+                                .groupBy("text_hash").agg(F.collect_set("word").alias("words")))
+    terms = _terms_among(F.col("text"), F.col("words"), F.col("base"))
+    return (found.join(marked, "text_hash", "left")
             .select(F.col("id").alias(id_column), "base",
-                    F.when(F.col("terms").isNull(), F.col("base"))
-                    .otherwise(F.array_sort(F.concat("base", "terms"))).alias("spans")))
+                    F.when(F.col("words").isNull(), F.col("base"))
+                    .otherwise(F.array_sort(F.concat("base", terms))).alias("spans")))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

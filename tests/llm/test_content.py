@@ -49,6 +49,18 @@ def test_terms_that_disclose_an_entity(spark):
     assert private_terms.personal_data(table.limit(0)).count() == 0
 
 
+def test_revealing_terms_are_marked_in_all_texts(spark):
+    # Made up: Quillfeather stands next to one address, and in two more texts on its own.
+    texts = [f"Write Quillfeather under quillfeather.home@one.example {i}" for i in range(6)]
+    texts += ["Quillfeather! " + "x " * 60 + "QUILLFEATHER, a@b.example", "é😀 Mrs Quillfeather, not Quillfeathers"]
+    texts += [f"Write nothing personal under here {i}" for i in range(3000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = private_terms.personal_data(table, max_disclosure=0.9)
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == 4] for r in found.collect()}
+    assert {i: s for i, s in spans.items() if s} == {
+        **{i: [(6, 18)] for i in range(6)}, 6: [(0, 12), (134, 146)], 7: [(7, 19)]}
+
+
 def test_contained_items_equal_brute_force(spark):
     chance = random.Random(3)
     words = [f"t{i}" for i in range(400)]
