@@ -36,7 +36,8 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, max_ratio: float =
     pages = (pages.where(F.col(site).isNotNull() & F.col(text).isNotNull())
              .select(F.col(site).alias("site"), F.array_distinct(F.transform(filled, _line_key)).alias("lines")).distinct())
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", F.explode("lines").alias("line"))
+    # The outer form filters nothing, so that both counts can share one reading of the pages.
+    lines = pages.select("site", F.explode_outer("lines").alias("line"))
     return (lines.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
             .join(totals, "site").where(F.col("n") > F.col("pages") * max_ratio)
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
