@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from sentiflow.llm.passages import mixed, window_hashes
 from sentiflow.llm.row_keys import ROW_KEY, with_row_key
+from sentiflow.session import broadcast_if_small
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -119,19 +120,20 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     Shingles are ``size`` consecutive words without ASCII case and punctuation.  Items
     with fewer words must occur whole; empty and null items occur nowhere, and null texts
     contain nothing.  Repeated rows give repeated results; other columns are ignored.
-    Items are searched in blocks of bounded size, so that any number of them will do.
+    Each different item text is searched once, in blocks of bounded size, so that any
+    number of items and of their copies will do.  Texts are told apart by a 64-bit hash.
     """
-    out = StructType([docs.schema[id_column], items.schema[item_column],
-                      *StructType.fromDDL("containment double")])
+    out = StructType([docs.schema[id_column], *StructType.fromDDL("__item bigint, containment double")])
     arrow = to_arrow_schema(out)
     texts = docs.where(F.col(text_column).isNotNull()).select(id_column, F.col(text_column).cast("binary"))
-    kept = items.where(F.col(item_text_column).isNotNull()).select(
-        item_column, F.col(item_text_column).cast("binary").alias("item"))
+    given = items.where(F.col(item_text_column).isNotNull())
+    kept = given.select(F.col(item_text_column).cast("binary").alias("item")).distinct().select(
+        F.xxhash64("item").alias("key"), "item")
     total = kept.agg(F.sum(F.octet_length("item"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     found = None
     for block in range(blocks):
-        own = kept if blocks == 1 else kept.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
+        own = kept if blocks == 1 else kept.where(F.pmod("key", F.lit(blocks)) == block)
         pairs = [(r[0], bytes(r[1])) for r in own.collect()]
 
         def search(batches: Iterator[pa.RecordBatch], pairs=pairs) -> Iterator[pa.RecordBatch]:
@@ -144,12 +146,15 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
         part = texts.mapInArrow(search, out)
         found = part if found is None else found.union(part)
-    return found
+    ids = broadcast_if_small(given.select(F.xxhash64(F.col(item_text_column).cast("binary")).alias("__item"),
+                                          F.col(item_column).alias("__item_id")))
+    return found.join(ids, "__item").select(id_column, F.col("__item_id").alias(item_column), "containment")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      **settings) -> DataFrame:
+                      item_text_column: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` that contain no test item, each judged by itself even if its id is null or repeated."""
     keyed = with_row_key(docs, id_column, text_column)
-    hit = contaminated(keyed, items, ROW_KEY, text_column, **settings).select(ROW_KEY).distinct()
+    hit = contaminated(keyed, items.dropDuplicates([item_text_column]), ROW_KEY, text_column,
+                       item_text_column=item_text_column, **settings).select(ROW_KEY).distinct()
     return keyed.join(hit, ROW_KEY, "left_anti").select(*docs.columns)

@@ -87,6 +87,17 @@ def test_contained_items_equal_brute_force(spark):
     assert decontamination.contaminated(table, tests.limit(0), item_column="test").count() == 0
 
 
+def test_copies_of_an_item_are_searched_once(spark, monkeypatch):
+    text = "one test item that many rows of the table repeat"
+    items = spark.createDataFrame([*((i, text) for i in range(50)), (50, "another item of five words")], "item_id long, text string")
+    table = spark.createDataFrame([(1, f"see {text} here"), (2, "nothing of the kind")], "doc_id long, text string")
+    collected, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    found = decontamination.contaminated(table, items)
+    assert max(map(len, collected)) == 2
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in collect(found)) == [(1, i, 1.0) for i in range(50)]
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "<p>Grüße</p>\r\n\r\n" * 100
     pages = [(1, "http://a.example/", big), (5, None, big), (3, "http://b.example/\r\nX: y", big), (4, "u", "small"),
