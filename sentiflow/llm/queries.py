@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm import (bpe, decontamination, private_terms, quality, repeated_passages, simhash, site_lines,
-                           token_counts, warc_archive)
-from sentiflow.session import fresh_path
+                           token_counts, toxicity, vector_codes, warc_archive)
+from sentiflow.session import broadcast_if_small, fresh_path, materialize
 from sentiflow.sources.tables import read_table
 
 # Texts above this many tokens do not fit the context of the models they are meant for.
@@ -83,3 +84,25 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, distances from the language's usual text, and the verdict for every document."""
     return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels, with its offending sentences."""
+    documents = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(documents, read_table(spark, tables_dir, "labels", "doc_id", "toxic").where(~held_out))
+    spans = F.transform("t.offending", lambda s: F.concat_ws(":", s["start"].cast("string"), s["end"].cast("string")))
+    return (documents.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t"))
+            .select("doc_id", held_out.alias("held_out"), "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
+                    F.array_join(spans, ",").alias("offending")))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of all embeddings with its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
+    coded = materialize(coded)
+    by_label = broadcast_if_small(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
