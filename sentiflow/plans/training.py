@@ -13,7 +13,7 @@ result never depends on partitioning; it is then frozen into a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators.split import TEST, TRAIN, with_hash_split
-from sentiflow.operators.vocabulary import build_vocabulary, vocabulary_terms
+from sentiflow.operators.vocabulary import DEFAULT_VOCAB_SIZE, build_vocabulary, vocabulary_terms
 
 PREDICTION = "prediction"
 FEATURES = "features"
@@ -39,9 +39,9 @@ HASHED = "hashed"
 LEMMAS = "lemmas"
 
 
-def logistic_regression(n_terms: int) -> Estimator:
+def logistic_regression(n_terms: int, reg_param: float = 0.001) -> Estimator:
     """Elastic-net logistic regression, the application's main classifier."""
-    return LogisticRegression(regParam=0.001, elasticNetParam=0.8, maxIter=10000, tol=1e-6,
+    return LogisticRegression(regParam=reg_param, elasticNetParam=0.8, maxIter=10000, tol=1e-6,
                               fitIntercept=True, standardization=True, threshold=0.5)
 
 
@@ -68,9 +68,13 @@ class Preset:
     make_classifier: Callable[[int], Estimator]
 
 
-LOGISTIC = Preset("logistic", 80, 10, None, logistic_regression)
-TREE = Preset("tree", 80, 30, None, decision_tree)
+LOGISTIC = Preset("logistic", 80, 10, DEFAULT_VOCAB_SIZE, logistic_regression)
+TREE = Preset("tree", 80, 30, DEFAULT_VOCAB_SIZE, decision_tree)
 PERCEPTRON = Preset("perceptron", 70, 1, 3000, perceptron)
+# With every term in enough rows.  MLlib ships the vocabulary and one weight for each term to all
+# tasks: about 100 bytes a term in the driver and in each executor.
+LOGISTIC_ALL_TERMS = replace(LOGISTIC, vocab_size=None)
+TREE_ALL_TERMS = replace(TREE, vocab_size=None)
 PRESETS = {p.name: p for p in (LOGISTIC, TREE, PERCEPTRON)}
 
 
@@ -112,6 +116,19 @@ class FitResult:
         self.test_scored.unpersist()
 
 
+def fit_vectorizer(train: DataFrame, terms_col: str, preset: Preset) -> CountVectorizerModel:
+    """Counts of the terms that ``train`` has often enough; an empty vocabulary is an error."""
+    terms = vocabulary_terms(build_vocabulary(train, terms_col, preset.min_df, preset.vocab_size))
+    if not terms:
+        raise ValueError(f"empty vocabulary: no term in at least {preset.min_df} training rows")
+    return CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol=FEATURES)
+
+
+def fit_classifier(classifier: Estimator, vectorizer: Transformer, train: DataFrame) -> Transformer:
+    return (classifier.setLabelCol("label").setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
+            .fit(vectorizer.transform(train).select("label", FEATURES)))
+
+
 def fit_and_evaluate(rows: DataFrame, preset: Preset, kind: str = TOKENS) -> FitResult:
     """Split ``rows`` (label, text, ...) by the hash of the text, fit on the training side only,
     and measure accuracy on the test side.
@@ -137,18 +154,9 @@ def fit_and_evaluate(rows: DataFrame, preset: Preset, kind: str = TOKENS) -> Fit
                                                 numFeatures=1 << 18)
             n_terms = None
         else:
-            vocab = build_vocabulary(train, terms_col, preset.min_df, preset.vocab_size)
-            terms = vocabulary_terms(vocab)
-            if not terms:
-                raise ValueError(f"empty vocabulary: no term in at least {preset.min_df} "
-                                 "training rows")
-            vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col,
-                                                              outputCol=FEATURES)
-            n_terms = len(terms)
-        classifier = (preset.make_classifier(n_terms or 0)
-                      .setLabelCol("label").setFeaturesCol(FEATURES)
-                      .setPredictionCol(PREDICTION))
-        fitted = classifier.fit(vectorizer.transform(train).select("label", FEATURES))
+            vectorizer = fit_vectorizer(train, terms_col, preset)
+            n_terms = len(vectorizer.vocabulary)
+        fitted = fit_classifier(preset.make_classifier(n_terms or 0), vectorizer, train)
         head = PipelineModel(stages=[vectorizer, fitted])
         scored = (head.transform(test).drop(FEATURES, "rawPrediction", "probability")
                   .persist(StorageLevel.MEMORY_AND_DISK))

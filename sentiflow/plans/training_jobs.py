@@ -56,6 +56,12 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_labelled_tweets(spark, tables_dir).where(cleaning.binary_label("label"))
 
 
+def labelled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """item_id, label, text: clean rows of the labelled tweets and the labelled replies together."""
+    replies = cleaning.clean_labelled_tweets(ensure_parallelism(tables.labelled_replies(spark, tables_dir)))
+    return clean_labelled_tweets(spark, tables_dir).unionByName(replies)
+
+
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """item_id, label, text, bucket, side: the reproducible 80/20 split by text."""
     return split.with_hash_split(clean_labelled_tweets(spark, tables_dir), "text",
@@ -82,10 +88,8 @@ def _tokenized_side(spark: SparkSession, tables_dir: str, preset: training.Prese
 
 
 def _preset_vocabulary(spark: SparkSession, tables_dir: str, preset: training.Preset) -> DataFrame:
-    """The preset's most frequent terms, at most MLlib's default size; training itself may use more."""
     docs = _tokenized_side(spark, tables_dir, preset)
-    return vocabulary.build_vocabulary(docs, "words", preset.min_df,
-                                       preset.vocab_size or vocabulary.DEFAULT_VOCAB_SIZE)
+    return vocabulary.build_vocabulary(docs, "words", preset.min_df, preset.vocab_size)
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +119,19 @@ def _parsed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_lines.parse_labelled_csv_lines(tables.tweet_csv_lines(spark, tables_dir))
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Every CSV data line with its fields: file_name, line_no, line, id, label, original_text."""
+    data = lines.where((F.col("line_no") != 1) & ~csv_lines.is_blank(F.col("line")))
+    fields = F.from_csv(F.col("line"), csv_lines.LABELLED_CSV_SCHEMA, csv_lines.CSV_OPTIONS)
+    return (data.select("file_name", "line_no", "line", fields.alias("f"))
+            .select("file_name", "line_no", "line", "f.id", "f.label", "f.original_text"))
+
+
+def parsed_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data lines of the training CSV files with their fields."""
+    return _with_fields(ensure_parallelism(tables.tweet_csv_lines(spark, tables_dir)))
+
+
 def labeled_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_name, line_no, id, label, original_text of every CSV data line."""
     return _parsed_csv(spark, tables_dir)
@@ -130,11 +147,7 @@ def training_row_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     They are written to a new quarantine table, and the result reads that table.
     """
-    lines = tables.tweet_csv_lines(spark, tables_dir)
-    data = lines.where((F.col("line_no") != 1) & ~csv_lines.is_blank(F.col("line")))
-    fields = F.from_csv(F.col("line"), csv_lines.LABELLED_CSV_SCHEMA, csv_lines.CSV_OPTIONS)
-    parsed = data.select("file_name", "line_no", "line", fields.alias("f")).select(
-        "file_name", "line_no", "line", "f.label", "f.original_text")
+    parsed = parsed_csv_rows(spark, tables_dir)
     quarantine = fresh_path(spark, "quarantine", input_key(tables_dir), "rejects")
     cleaning.training_rejects(parsed).write.parquet(quarantine)
     return spark.read.parquet(quarantine)
@@ -149,11 +162,7 @@ def run_csv_training(spark: SparkSession, lines: DataFrame, preset: training.Pre
     saves the model there, replacing what is there.  Returns one row of
     n_read, n_rejected, n_train, n_test, n_terms, accuracy.
     """
-    data = lines.where((F.col("line_no") != 1) & ~csv_lines.is_blank(F.col("line")))
-    fields = F.from_csv(F.col("line"), csv_lines.LABELLED_CSV_SCHEMA, csv_lines.CSV_OPTIONS)
-    parsed = (data.select("file_name", "line_no", "line", fields.alias("f"))
-              .select("file_name", "line_no", "line", "f.id", "f.label", "f.original_text")
-              .withColumn("reason", cleaning.reject_reason()))
+    parsed = _with_fields(lines).withColumn("reason", cleaning.reject_reason())
     cleaning.training_rejects(parsed).write.parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path)
     n_rejected = quarantined.count()
@@ -181,12 +190,12 @@ def _csv_job(spark: SparkSession, tables_dir: str, preset: training.Preset,
 
 def logistic_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train mode: CSV in, rejects quarantined, logistic model fitted, evaluated and saved."""
-    return _csv_job(spark, tables_dir, training.LOGISTIC, save=True)
+    return _csv_job(spark, tables_dir, training.LOGISTIC_ALL_TERMS, save=True)
 
 
 def tree_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decision-tree trainer end to end on the CSV files (model not saved)."""
-    return _csv_job(spark, tables_dir, training.TREE, save=False)
+    return _csv_job(spark, tables_dir, training.TREE_ALL_TERMS, save=False)
 
 
 def mlp_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,15 +262,16 @@ def train_logistic_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_logistic_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The logistic preset on stop-word-free bigrams."""
-    result = _fit(spark, tables_dir, training.LOGISTIC, training.BIGRAMS)
+    """The logistic preset on stop-word-free bigrams of the labelled tweets and replies."""
+    rows = labelled_texts(spark, tables_dir).where(cleaning.binary_label("label"))
+    result = _fit(spark, tables_dir, training.LOGISTIC_ALL_TERMS, training.BIGRAMS, rows)
     result.release()
     return _metrics_row(spark, result)
 
 
 def train_logistic_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logistic preset on text normalized to lower-case ASCII letters, digits and spaces."""
-    result = _fit(spark, tables_dir, training.LOGISTIC, training.NORMALIZED)
+    result = _fit(spark, tables_dir, training.LOGISTIC_ALL_TERMS, training.NORMALIZED)
     result.release()
     return _metrics_row(spark, result)
 
@@ -273,7 +283,7 @@ def train_logistic_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Token rows carry the label and the side, not the text they come from.
     lemmas = lemmatize_column(rows.withColumn("_row", F.monotonically_increasing_id()), "_row", "text",
                               lookup, "lemmas", carry=("label", "side"))
-    result = _fit(spark, tables_dir, training.LOGISTIC, training.LEMMAS, rows=lemmas.drop("_row"))
+    result = _fit(spark, tables_dir, training.LOGISTIC_ALL_TERMS, training.LEMMAS, rows=lemmas.drop("_row"))
     result.release()
     return _metrics_row(spark, result)
 

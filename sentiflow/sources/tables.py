@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TWEET_LINES = "tweet_lines"
 LABELLED_TWEETS = "labelled_tweets"
+LABELLED_REPLIES = "labelled_replies"
 TWEET_CSV_LINES = "tweet_csv_lines"
 LEMMA_LEXICON = "lemma_lexicon"
 
@@ -33,6 +34,11 @@ def labelled_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LABELLED_TWEETS, "item_id", "label", "tweet_text")
 
 
+def labelled_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further typed training rows, short replies: item_id, label, tweet_text."""
+    return read_table(spark, tables_dir, LABELLED_REPLIES, "item_id", "label", "tweet_text")
+
+
 def tweet_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of the training CSV files: file_name, line_no, line."""
     return read_table(spark, tables_dir, TWEET_CSV_LINES, "file_name", "line_no", "line")

@@ -38,13 +38,15 @@ from sentiflow.operators.counting import (line_words, rank_order, rank_within_wi
 from sentiflow.plans import training
 from sentiflow.plans.count_jobs import RANK_WORDS_SQL
 from sentiflow.plans.training_jobs import saved_logistic_model
-from sentiflow.session import fresh_path
+from sentiflow.session import fresh_path, path_exists
 from sentiflow.sources import tables
-from sentiflow.sources.line_stream import read_landed_table, read_line_stream
+from sentiflow.sources.line_stream import LINE_SCHEMA, read_landed_table, read_line_stream
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EVERY_SECOND = {"processingTime": "1 second"}
 TO_THE_END = {"availableNow": True}
+# A lateness that no line exceeds: nothing is final before the end of a replay.
+UNTIL_THE_END = "365000 days"
 # CSV settings of the prediction log: keep text exactly (outer spaces, empty lines),
 # quote with doubled quotes, let quoted fields hold carriage returns.
 LOG_CSV_OPTIONS = {"header": "false", "ignoreLeadingWhiteSpace": "false",
@@ -271,13 +273,22 @@ def start_first_line_scoring(lines: DataFrame, model: PipelineModel, log_dir: st
                 .trigger(**(trigger or EVERY_SECOND)).start())
 
 
+def open_first_lines(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """line_id, received_at, line: the first line so far of every second that is not final yet."""
+    if not path_exists(spark, f"{checkpoint_dir}/commits/0"):
+        return spark.createDataFrame([], LINE_SCHEMA)
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    return state.select("value.extremumOrdering.line_id", "value.extremumOrdering.received_at",
+                        "value.valueWithExtremumOrdering.line")
+
+
 def flush_first_lines(spark: SparkSession, lines: DataFrame, model: PipelineModel,
                       log_dir: str) -> None:
     """At the end of a finite replay, log the seconds the watermark has not released yet.
 
-    The replayed input is complete, so those seconds are final too; they are
-    computed from the same input and appended once, in a ``final/<attempt>``
-    folder of their own (never an epoch folder a resumed stream could reuse).
+    The replayed input is complete, so those seconds are final too; their first ``lines``
+    are appended once, in a ``final/<attempt>`` folder of their own (never an epoch
+    folder a resumed stream could reuse).
     Seconds already in the log, from the stream or an earlier flush, are skipped.
     """
     logged = read_first_line_log(spark, log_dir).select("Time")
@@ -388,14 +399,19 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | Non
 
 
 def first_line_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Time, Text, Sentiment: the first line of every second, scored and logged as strings."""
+    """Time, Text, Sentiment: the first line of every second, scored and logged as strings.
+
+    The part files of a landed table may hold any seconds in any order, so no second is
+    final before the last file is read.  Until then the query's state keeps one line for
+    each second.
+    """
     model = saved_logistic_model(spark, tables_dir)
     out = work_dir or fresh_path(spark, "streams", "first_line")
     query = start_first_line_scoring(_landed(spark, tables_dir), model, f"{out}/log",
-                                     f"{out}/checkpoint", TO_THE_END,
+                                     f"{out}/checkpoint", TO_THE_END, lateness=UNTIL_THE_END,
                                      state_partitions=spark.sparkContext.defaultParallelism)
     _run_to_end(query)
-    flush_first_lines(spark, tables.tweet_lines(spark, tables_dir), model, f"{out}/log")
+    flush_first_lines(spark, open_first_lines(spark, f"{out}/checkpoint"), model, f"{out}/log")
     return read_first_line_log(spark, f"{out}/log")
 
 

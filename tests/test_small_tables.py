@@ -1,5 +1,6 @@
 """Jobs over small made-up tables whose results are worked out by hand."""
 
+import dataclasses
 import datetime as dt
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ def small(tmp_path_factory):
     pq.write_table(pa.table({"item_id": pa.array(range(200), pa.int64()),
                              "label": [float(i % 2) for i in range(200)], "tweet_text": texts}),
                    folder / "labelled_tweets.parquet")
+    pq.write_table(pa.table({"item_id": pa.array([900], pa.int64()), "label": [None], "tweet_text": ["no label"]},
+                            schema=pa.schema({"item_id": pa.int64(), "label": pa.float64(), "tweet_text": pa.string()})),
+                   folder / "labelled_replies.parquet")
     pq.write_table(pa.table({"form": ["dogs", "ran", "mornings"], "lemma": ["dog", "run", "morning"]}),
                    folder / "lemma_lexicon.parquet")
     pq.write_table(lines_table(LINES), folder / "tweet_lines.parquet")
@@ -120,7 +124,26 @@ def test_vocabulary_without_a_cap_keeps_every_term(spark):
     capped = [r.term for r in build_vocabulary(docs, "words", 1, 2).orderBy("term_index").collect()]
     whole = [r.term for r in build_vocabulary(docs, "words", 1, None).orderBy("term_index").collect()]
     assert capped == ["a", "b"] and whole == ["a", "b", "c", "d"]
-    assert training.LOGISTIC.vocab_size is None and training.TREE.vocab_size is None
+    assert training.LOGISTIC_ALL_TERMS.vocab_size is None and training.TREE_ALL_TERMS.vocab_size is None
+
+
+def test_a_preset_trains_on_the_vocabulary_it_lists(spark, small, monkeypatch):
+    for preset, listed, trained in (("LOGISTIC", "build_vocabulary", "train_logistic"),
+                                    ("TREE", "build_vocabulary_tree", "train_tree")):
+        monkeypatch.setattr(training, preset, dataclasses.replace(getattr(training, preset), vocab_size=3))
+        n_terms = getattr(training_jobs, trained)(spark, small).first().n_terms
+        assert n_terms == getattr(training_jobs, listed)(spark, small).count() == 3
+
+
+def test_first_lines_do_not_depend_on_triggers(spark, tables_dir, tmp_path, monkeypatch):
+    """Part files whose seconds are mixed, one file a trigger, give the first line of every second."""
+    lines = spark.read.parquet(f"{tables_dir}/tweet_lines.parquet")
+    lines.repartition(4, "line_id").write.parquet(str(tmp_path / "tweet_lines.parquet"))
+    spark.read.parquet(f"{tables_dir}/labelled_tweets.parquet").write.parquet(str(tmp_path / "labelled_tweets.parquet"))
+    monkeypatch.setattr(streams, "_landed", lambda s, t: streams.read_landed_table(s, f"{t}/tweet_lines.parquet", 1))
+    logged = {(r.Time, r.Text) for r in streams.first_line_scoring_job(spark, str(tmp_path)).collect()}
+    firsts = count_jobs.first_per_batch(spark, tables_dir).selectExpr("concat(unix_millis(batch_time), ' ms')", "line")
+    assert logged == {tuple(r) for r in firsts.collect()}
 
 
 def test_model_key_of_a_uri_is_the_same_everywhere(tmp_path, monkeypatch):
