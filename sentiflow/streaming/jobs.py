@@ -64,7 +64,7 @@ def _format_rows(title: str, rows) -> str:
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, n: int | None):
+def state_partitions_of(spark: SparkSession, n: int | None):
     """Start a stateful query with ``n`` state partitions, leaving the session as it was.
 
     A streaming query copies the session's settings when it starts, and its
@@ -117,7 +117,7 @@ def start_word_count(lines: DataFrame, top_dir: str, checkpoint_dir: str,
         if show is not None:
             show(_format_rows(f"running word counts after batch {epoch_id}:", best))
 
-    with _state_partitions(lines.sparkSession, state_partitions):
+    with state_partitions_of(lines.sparkSession, state_partitions):
         return (counts.writeStream.outputMode("update").foreachBatch(publish)
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or EVERY_SECOND)).start())
@@ -137,7 +137,7 @@ def latest_top_words(spark: SparkSession, top_dir: str) -> DataFrame:
     return spark.read.parquet(epochs[max(epochs)])
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def child_folders(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -154,13 +154,13 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 def completed_attempt(spark: SparkSession, epoch_dir: str) -> str | None:
     """One fully written attempt folder of an epoch, or None."""
-    return min((a for a in _children(spark, epoch_dir) if _committed(spark, a)), default=None)
+    return min((a for a in child_folders(spark, epoch_dir) if _committed(spark, a)), default=None)
 
 
 def completed_epochs(spark: SparkSession, root: str) -> dict[int, str]:
     """epoch -> one fully written attempt folder below ``root/epoch=<n>/``."""
     out = {}
-    for epoch_dir in _children(spark, root):
+    for epoch_dir in child_folders(spark, root):
         name = epoch_dir.rstrip("/").rsplit("/", 1)[-1]
         if not name.startswith("epoch="):
             continue
@@ -188,7 +188,7 @@ def start_windowed_top_words(lines: DataFrame, out_dir: str, checkpoint_dir: str
             return
         rank_within_windows(batch, k).write.parquet(f"{out_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
 
-    with _state_partitions(lines.sparkSession, state_partitions):
+    with state_partitions_of(lines.sparkSession, state_partitions):
         return (counts.writeStream.outputMode("append").foreachBatch(publish)
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or EVERY_SECOND)).start())
@@ -267,7 +267,7 @@ def start_first_line_scoring(lines: DataFrame, model: PipelineModel, log_dir: st
             return
         _log_first_lines(model, batch, f"{log_dir}/epoch={epoch_id}/{uuid.uuid4().hex}")
 
-    with _state_partitions(lines.sparkSession, state_partitions):
+    with state_partitions_of(lines.sparkSession, state_partitions):
         return (finals.writeStream.outputMode("append").foreachBatch(log_batch)
                 .option("checkpointLocation", checkpoint_dir)
                 .trigger(**(trigger or EVERY_SECOND)).start())
@@ -298,13 +298,22 @@ def flush_first_lines(spark: SparkSession, lines: DataFrame, model: PipelineMode
         _log_first_lines(model, pending, f"{log_dir}/final/{uuid.uuid4().hex}")
 
 
-def read_first_line_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Time, Text, Sentiment of every logged batch (stream epochs and final flushes)."""
+def completed_first_line_logs(spark: SparkSession, log_dir: str) -> list[str]:
+    """Every fully written folder of the log: stream epochs and final flushes."""
     done = list(completed_epochs(spark, log_dir).values())
-    done += [f for f in _children(spark, f"{log_dir}/final") if _committed(spark, f)]
-    if not done:
+    return done + [f for f in child_folders(spark, f"{log_dir}/final") if _committed(spark, f)]
+
+
+def read_log_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Time, Text, Sentiment of some folders of the log, with every line exactly as it was received."""
+    if not folders:
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).options(**LOG_CSV_OPTIONS).csv(done)
+    return spark.read.schema(LOG_SCHEMA).options(**LOG_CSV_OPTIONS).csv(folders)
+
+
+def read_first_line_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Time, Text, Sentiment of every logged batch."""
+    return read_log_folders(spark, completed_first_line_logs(spark, log_dir))
 
 
 def start_preview(lines: DataFrame, checkpoint_dir: str, trigger: dict | None = None,
@@ -351,13 +360,13 @@ def start_stream_job(spark: SparkSession, lines_folder: str, model_path: str, ou
 # Each replay keeps its checkpoint and output in ``work_dir``, by default a new folder.
 # Called again with the folder of a replay that was stopped, it goes on where that one ended.
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed_table(spark, tables.table_path(tables_dir, tables.TWEET_LINES))
 
 
@@ -365,25 +374,25 @@ def stream_preview(spark: SparkSession, tables_dir: str, work_dir: str | None =
                    show: Callable[[str], None] = _stderr) -> DataFrame:
     """batch_time, pos, line_id, line: the first ten lines of every second, each shown as its batch completes."""
     out = work_dir or fresh_path(spark, "streams", "preview")
-    _run_to_end(start_preview(_landed(spark, tables_dir), f"{out}/checkpoint", TO_THE_END, show=show))
+    run_to_end(start_preview(landed_lines(spark, tables_dir), f"{out}/checkpoint", TO_THE_END, show=show))
     return batch_preview(tables.tweet_lines(spark, tables_dir), 10)
 
 
 def line_stream_source(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """line_id, received_at, line of every landed row, read through the streaming source."""
     out = work_dir or fresh_path(spark, "streams", "lines")
-    query = (_landed(spark, tables_dir).writeStream.format("parquet").option("path", f"{out}/data")
+    query = (landed_lines(spark, tables_dir).writeStream.format("parquet").option("path", f"{out}/data")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(**TO_THE_END).start())
-    _run_to_end(query)
+    run_to_end(query)
     return spark.read.schema("line_id BIGINT, received_at TIMESTAMP, line STRING").parquet(f"{out}/data")
 
 
 def stream_word_count_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """word, count, rank after the whole landed stream went through the running count."""
     out = work_dir or fresh_path(spark, "streams", "word_count")
-    query = start_word_count(_landed(spark, tables_dir), f"{out}/top", f"{out}/checkpoint",
+    query = start_word_count(landed_lines(spark, tables_dir), f"{out}/top", f"{out}/checkpoint",
                              TO_THE_END, state_partitions=spark.sparkContext.defaultParallelism)
-    _run_to_end(query)
+    run_to_end(query)
     return rank_words(running_word_counts(spark, f"{out}/checkpoint"))
 
 
@@ -391,28 +400,33 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """batch_time, line_id, text, prediction of every landed row, from the prediction log."""
     model = saved_logistic_model(spark, tables_dir)
     out = work_dir or fresh_path(spark, "streams", "scoring")
-    query = start_scoring(_landed(spark, tables_dir), model, f"{out}/log", f"{out}/checkpoint",
+    query = start_scoring(landed_lines(spark, tables_dir), model, f"{out}/log", f"{out}/checkpoint",
                           TO_THE_END)
-    _run_to_end(query)
+    run_to_end(query)
     return spark.read.schema("batch_time TIMESTAMP, line_id BIGINT, text STRING, "
                              "prediction DOUBLE").parquet(f"{out}/log")
 
 
-def first_line_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Time, Text, Sentiment: the first line of every second, scored and logged as strings.
+def replay_first_lines(spark: SparkSession, tables_dir: str, out: str) -> str:
+    """Log the first line of every second of the landed stream below ``out``; returns the log's folder.
 
     The part files of a landed table may hold any seconds in any order, so no second is
     final before the last file is read.  Until then the query's state keeps one line for
     each second.
     """
     model = saved_logistic_model(spark, tables_dir)
-    out = work_dir or fresh_path(spark, "streams", "first_line")
-    query = start_first_line_scoring(_landed(spark, tables_dir), model, f"{out}/log",
+    query = start_first_line_scoring(landed_lines(spark, tables_dir), model, f"{out}/log",
                                      f"{out}/checkpoint", TO_THE_END, lateness=UNTIL_THE_END,
                                      state_partitions=spark.sparkContext.defaultParallelism)
-    _run_to_end(query)
+    run_to_end(query)
     flush_first_lines(spark, open_first_lines(spark, f"{out}/checkpoint"), model, f"{out}/log")
-    return read_first_line_log(spark, f"{out}/log")
+    return f"{out}/log"
+
+
+def first_line_scoring_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Time, Text, Sentiment: the first line of every second, scored and logged as strings."""
+    out = work_dir or fresh_path(spark, "streams", "first_line")
+    return read_first_line_log(spark, replay_first_lines(spark, tables_dir, out))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

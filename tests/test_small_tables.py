@@ -140,7 +140,7 @@ def test_first_lines_do_not_depend_on_triggers(spark, tables_dir, tmp_path, monk
     lines = spark.read.parquet(f"{tables_dir}/tweet_lines.parquet")
     lines.repartition(4, "line_id").write.parquet(str(tmp_path / "tweet_lines.parquet"))
     spark.read.parquet(f"{tables_dir}/labelled_tweets.parquet").write.parquet(str(tmp_path / "labelled_tweets.parquet"))
-    monkeypatch.setattr(streams, "_landed", lambda s, t: streams.read_landed_table(s, f"{t}/tweet_lines.parquet", 1))
+    monkeypatch.setattr(streams, "landed_lines", lambda s, t: streams.read_landed_table(s, f"{t}/tweet_lines.parquet", 1))
     logged = {(r.Time, r.Text) for r in streams.first_line_scoring_job(spark, str(tmp_path)).collect()}
     firsts = count_jobs.first_per_batch(spark, tables_dir).selectExpr("concat(unix_millis(batch_time), ' ms')", "line")
     assert logged == {tuple(r) for r in firsts.collect()}
