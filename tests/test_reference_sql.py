@@ -8,10 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 
-from sentiflow.plans import count_jobs, text_jobs, training_jobs
+from sentiflow.plans import count_jobs, insight_jobs, text_jobs, training_jobs
 from sentiflow.streaming import jobs as stream_jobs
 
-TABLES = ("tweet_lines", "labelled_tweets", "tweet_csv_lines", "lemma_lexicon")
+TABLES = ("tweet_lines", "labelled_tweets", "tweet_csv_lines", "lemma_lexicon", "labelled_replies")
 
 CASES = {
     "word_counts": (count_jobs.word_counts, count_jobs.WORD_COUNTS_SQL),
@@ -39,6 +39,8 @@ CASES = {
     "build_vocabulary_tree": (training_jobs.build_vocabulary_tree, training_jobs.BUILD_VOCABULARY_TREE_SQL),
     "build_vocabulary_mlp": (training_jobs.build_vocabulary_mlp, training_jobs.BUILD_VOCABULARY_MLP_SQL),
     "document_frequency": (training_jobs.document_frequency, training_jobs.DOCUMENT_FREQUENCY_SQL),
+    "vocabulary_drift": (insight_jobs.vocabulary_drift, insight_jobs.VOCABULARY_DRIFT_SQL),
+    "significant_phrases": (insight_jobs.significant_phrases, insight_jobs.SIGNIFICANT_PHRASES_SQL),
     "line_stream_source": (stream_jobs.line_stream_source, stream_jobs.LINE_STREAM_SOURCE_SQL),
     "stream_word_count_job": (stream_jobs.stream_word_count_job, stream_jobs.STREAM_WORD_COUNT_SQL),
 }
@@ -72,3 +74,10 @@ def test_job_equals_reference_sql(spark, name, scale):
     got = Counter(tuple(norm(x) for x in r) for r in job(spark, tables_dir).collect())
     want = duckdb_rows(sql, tables_dir)
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_trending_words_equal_reference_sql(spark, tables_dir):
+    """Scores are sums of fractions, so their last digits depend on the order."""
+    got = {r[:3]: r[3] for r in (tuple(norm(x) for x in r) for r in insight_jobs.trending_words(spark, tables_dir).collect())}
+    want = {r[:3]: r[3] for r in duckdb_rows(insight_jobs.TRENDING_WORDS_SQL, tables_dir)}
+    assert got == pytest.approx(want)
