@@ -35,23 +35,35 @@ _CARD = r"[0-9](?:[ -]?+[0-9]){11,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TERM = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}@])"
+_CHUNK = 256
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
-def _matches(text: Column, pattern: Column | str, kind: str, offset: Column | int = 0) -> Column:
-    """Start, kind, end and value of every leftmost non-overlapping match, in code points."""
+def _matches(text: Column, pattern: Column | str, kind: str) -> Column:
+    """Start, kind, end and value of every leftmost non-overlapping match, in code points.
+
+    Matches are placed one after another in chunks, for an array that grows is copied each time.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, F.lit(pattern), -1)
+    gaps = F.slice(F.split(text, F.lit(pattern), -1), 1, F.size(found))
+    pairs = F.zip_with(gaps, found, lambda g, m: F.struct(
+        F.length(g).cast("long").alias("gap"), F.length(m).cast("long").alias("size"), m.alias("value")))
+
+    def add(state: Column, pair: Column) -> Column:
+        start = state["at"] + pair["gap"]
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
+                        (start + pair["size"]).alias("end"), pair["value"].alias("value"))
+        return F.struct(F.concat(state["spans"], F.array(span)).alias("spans"), span["end"].alias("at"))
 
-    def add(spans: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], F.lit(offset).cast("long")) + F.length(pair["gap"])
-        return F.concat(spans, F.array(F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-            (start + F.length(pair["match"])).alias("end"), pair["match"].alias("value"))))
+    def in_chunks(pairs: Column) -> Column:
+        def chunk(first: Column) -> Column:
+            before = F.aggregate(F.slice(pairs, 1, first), F.lit(0).cast("long"), lambda n, p: n + p["gap"] + p["size"])
+            start = F.struct(F.array().cast(_SPAN).alias("spans"), before.alias("at"))
+            return F.aggregate(F.slice(pairs, first + 1, _CHUNK), start, add)["spans"]
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(_CHUNK)), chunk))
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    empty = F.array().cast(_SPAN)
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add)).otherwise(empty)
+    # The array of one element lets the matches be looked for once.
+    return F.when(F.size(found) > 0, F.get(F.transform(F.array(pairs), in_chunks), F.lit(0))).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -82,17 +94,20 @@ def spans_text(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _without_addresses(text: Column) -> Column:
+    """The text without its e-mail addresses, whose parts are no words of their own."""
+    return F.regexp_replace(text, _EMAIL, " ")
+
+
 def _terms_near(text: Column, span: Column) -> Column:
-    """Spans of the terms close to an entity, each side on its own."""
+    """The terms close to an entity, on each side, that are not part of an address."""
     begin = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
     before = F.substring(text, begin + 1, span["start"] - begin)
     after = F.substring(text, span["end"] + 1, F.lit(NEAR_CHARS))
-    # The words that the window cuts off are no terms.
-    whole = F.regexp_extract(before, r"^[\p{L}\p{N}]*+", 0)
-    inner = F.when(begin > 0, F.substr(before, F.length(whole) + 1)).otherwise(before)
-    shift = F.when(begin > 0, begin + F.length(whole)).otherwise(begin)
-    closed = F.when(F.length(after) == NEAR_CHARS, F.regexp_replace(after, r"[\p{L}\p{N}]++$", "")).otherwise(after)
-    return F.concat(_matches(inner, _TERM, "term", shift), _matches(closed, _TERM, "term", span["end"]))
+    # What the window cuts in two is no term.
+    whole = F.when(begin > 0, F.regexp_replace(before, r"^\S++", "")).otherwise(before)
+    closed = F.when(F.length(after) == NEAR_CHARS, F.regexp_replace(after, r"(?<!\S)\S++$", "")).otherwise(after)
+    return F.regexp_extract_all(_without_addresses(F.concat_ws(" @ ", whole, closed)), F.lit(_TERM), F.lit(0))
 
 
 def revealing_terms(contexts: DataFrame, texts: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
@@ -100,14 +115,15 @@ def revealing_terms(contexts: DataFrame, texts: DataFrame, max_disclosure: float
     """Pairs of ``term`` and ``entity`` in which the term discloses the entity, with ``disclosure``.
 
     ``contexts`` has a row for each ``term`` near an ``entity`` and the ``text_hash`` of
-    its text; ``texts`` has every ``text`` of the corpus.  Copies of a text count once.
+    its text, and only those texts count for the entity; ``texts`` has the ``text_hash`` and ``text`` of all the corpus.  Copies of a
+    text count once, and parts of e-mail addresses are no terms.
     Near entities a term is at most as frequent as in the whole corpus, so pairs that
     already fail there are dropped before the corpus is searched for the others' terms.
     """
     together = contexts.groupBy("term", "entity").agg(F.count_distinct("text_hash").alias("both"))
     near = contexts.groupBy("term").agg(F.count_distinct("text_hash").alias("near"))
     entities = contexts.groupBy("entity").agg(F.count_distinct("text_hash").alias("own"))
-    total = texts.agg(F.approx_count_distinct(F.xxhash64("text"), 0.01)).first()[0] or 1
+    total = texts.agg(F.approx_count_distinct("text_hash", 0.01)).first()[0] or 1
 
     def disclosure(term_texts: str) -> Column:
         information = -F.log2(F.least(F.col("own") / F.lit(float(total)), F.lit(0.5)))
@@ -116,8 +132,8 @@ def revealing_terms(contexts: DataFrame, texts: DataFrame, max_disclosure: float
     suspects = materialize(together.where(F.col("both") >= min_support).join(near, "term").join(entities, "entity")
                            .where(disclosure("near") >= max_disclosure))
     wanted = broadcast_if_small(suspects.select("term").distinct())
-    words = texts.select(F.xxhash64("text").alias("text_hash"),
-                         F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("term"))
+    words = texts.select("text_hash", F.explode(F.regexp_extract_all(
+        F.lower(_without_addresses(F.col("text"))), F.lit(_TERM), F.lit(0))).alias("term"))
     spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count_distinct("text_hash").alias("everywhere"))
     return (suspects.join(spread, "term").withColumn("disclosure", disclosure("everywhere"))
             .where(F.col("disclosure") >= max_disclosure).select("term", "entity", "disclosure"))
@@ -146,11 +162,11 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     found = texts.withColumn("base", find_personal_data(F.col("text")))
     near = F.when(F.size("base") > 0, F.flatten(F.transform("base", lambda e: F.transform(
         _terms_near(F.col("text"), e), lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), F.lower(e["value"]).alias("entity"))))))
+            F.lower(t).alias("term"), F.lower(e["value"]).alias("entity"))))))
     # The outer form, for the other one would search every text a second time to filter it.
     contexts = materialize(found.select("text_hash", F.explode_outer(near).alias("n")).where(F.col("n").isNotNull())
                            .select("text_hash", "n.*"))
-    revealing = broadcast_if_small(revealing_terms(contexts, texts.select("text"), max_disclosure, min_support)
+    revealing = broadcast_if_small(revealing_terms(contexts, texts.select("text_hash", "text"), max_disclosure, min_support)
                                    .select("term").distinct())
     words = texts.select("text_hash", F.explode_outer(F.array_distinct(
         F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)))).alias("word"))

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import random
 import re
 
@@ -61,6 +62,52 @@ def test_revealing_terms_are_marked_in_all_texts(spark):
         **{i: [(6, 18)] for i in range(6)}, 6: [(0, 12), (134, 146)], 7: [(7, 19)]}
 
 
+@pytest.mark.parametrize("others", [0, 40])
+def test_a_name_inside_its_address_is_marked(spark, others):
+    """Made up: the name is also part of the address, which other texts have without it."""
+    texts = [f"Write Quillfeather at quillfeather@one.example {i}" for i in range(6)]
+    texts += [f"Only quillfeather@one.example here {i}" for i in range(others)]
+    texts += [f"Write nothing personal at here {i}" for i in range(3000)]
+    found = private_terms.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                        max_disclosure=0.6)
+    marked = {r.doc_id: {s.value for s in r.spans if s.kind == 4} for r in found.collect()}
+    assert {i for i, terms in marked.items() if "Quillfeather" in terms} == set(range(6))
+    assert not any("quillfeather" in terms or "example" in terms for terms in marked.values())
+
+
+def test_disclosure_equals_brute_force(spark):
+    chance = random.Random(8)
+    names, texts = [f"name{c}" for c in "abcdefgh"], []
+    for i in range(400):  # made up: most names go with one address
+        who = chance.randrange(8)
+        address = f"p{who if chance.random() < .8 else chance.randrange(8)}@x.example"
+        texts.append(chance.choice([f"{names[who]} at {address} {i}", f"{names[who]} again {i}", f"{address} {i}", f"none {i}"]))
+    near, own, everywhere = {}, {}, {}
+    for text in texts:
+        entity = {w for w in text.split() if "@" in w}
+        terms = {w for w in text.split() if w.isalpha() and len(w) > 3}
+        for e in entity if terms else ():  # only where there is something to reveal it
+            own[e] = own.get(e, 0) + 1
+            for t in terms:
+                near[t, e] = near.get((t, e), 0) + 1
+        for t in terms:
+            everywhere[t] = everywhere.get(t, 0) + 1
+    disclosed = {pair: 1 + math.log2(both / everywhere[pair[0]]) / -math.log2(own[pair[1]] / len(texts))
+                 for pair, both in near.items() if both >= 3}
+    table = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.xxhash64("text").alias("text_hash"))
+    contexts = spark.createDataFrame([(t, e, text) for text in texts for e in text.split() if "@" in e
+                                      for t in text.split() if t.isalpha() and len(t) > 3], "term string, entity string, text string")
+    found = private_terms.revealing_terms(contexts.withColumn("text_hash", F.xxhash64("text")), table, 0.5, 3)
+    assert {(r.term, r.entity): pytest.approx(r.disclosure, abs=.02) for r in found.collect()} == {
+        pair: d for pair, d in disclosed.items() if d >= 0.5}
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"1.2.3.{i % 256}" for i in range(20_000))
+    row = spark.createDataFrame([(text,)], "text string").select(private_terms.find_personal_data(F.col("text")).alias("s")).first()
+    assert len(row.s) == 20_000 and all(text[s.start:s.end] == s.value for s in row.s[::77])
+
+
 def test_contained_items_equal_brute_force(spark):
     chance = random.Random(3)
     words = [f"t{i}" for i in range(400)]
@@ -115,6 +162,13 @@ def test_archive_round_trip(spark, tmp_path):
     warc_archive.export_warc(records.where("page_id = 4"), str(tmp_path / "files"))
     written = b"".join(p.read_bytes() for p in (tmp_path / "files").glob("part-*"))
     assert written.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and written.endswith(b"\r\n\r\nsmall\r\n\r\n")
+    assert written == bytes(found[4].record)
+    for record in found.values():
+        header, body = bytes(record.record).split(b"\r\n\r\n", 1)
+        length = int(re.search(rb"\r\nContent-Length: ([0-9]+)$", header)[1])
+        assert body == (b"" if record.record_type == "revisit" else bytes(record.payload)) + b"\r\n\r\n" and len(body) == length + 4
+    warc_archive.write_archive(table.limit(0), str(tmp_path / "empty"))
+    assert warc_archive.read_records(spark, str(tmp_path / "empty")).count() == 0
 
 
 def test_chat_examples_round_trip(spark):

@@ -124,3 +124,27 @@ def test_frames_of_short_and_of_copied_pages(spark):
     table = spark.createDataFrame(pages, "doc_id long, source string, text string")
     cleaned = {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()}
     assert cleaned == {i: f"story {i}" if i < 20 else "printed again\nand again" for i in range(40)}
+
+
+def test_near_copies_on_a_small_site_keep_their_lines(spark):
+    story = [f"line {k} of a story that is told three times" for k in range(10)]
+    pages = [(i, "a.example", "\n".join([*story[:i], f"changed {i}", *story[i:]])) for i in range(3)]
+    pages += [(i, "a.example", f"page {i} of its own\nwith more {i}") for i in range(3, 50)]
+    table = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()} == {i: t for i, _, t in pages}
+
+
+def test_boilerplate_equals_brute_force(spark):
+    """Frames on some of a site's pages, and a third of all pages nearly the same."""
+    chance = random.Random(4)
+    pages = []
+    for i in range(900):
+        site = f"s{i % 3}"
+        lines = [f"{site} frame {k}" for k in range(4) if chance.random() < (.02, .04, .2, .6)[k]]
+        lines += [f"own line {i} {k}" for k in range(6)] if i % 9 > 2 else [f"told by many {k}" for k in range(30)] + [f"but {i}"]
+        pages.append((i, site, "\n".join(lines)))
+    cut = {f"{site} frame {k}" for site in ("s0", "s1", "s2") for k in range(4)
+           if 1 + sum(f"{site} frame {k}" in t.split("\n") for _, _, t in pages if "many" not in t) > 15 + 1.3 * (300 * .05 * .95) ** .5 + .5}
+    table = spark.createDataFrame(pages, "doc_id long, source string, text string")
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate_lines(table).collect()} == {
+        i: "\n".join(line for line in t.split("\n") if line not in cut) for i, _, t in pages} and len(cut) == 6
