@@ -1,14 +1,10 @@
-"""Removal of passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that occur more than once in a corpus.
 
-The corpus is cut into reference blocks.  Each block indexes the phrases of its
-texts, a phrase being a fixed number of consecutive words.  Every text is then
-parsed greedily against the indexes of all blocks at once: where a phrase also
-starts elsewhere, a factor opens, and it grows by a word for as long as the next
-phrase does too.  Such factors are the duplicate spans; the rest are literals.
-
-No text visits another block.  The blocks exchange only the hashes of their
-phrases, each once for a block however often it occurs there, so that a passage
-shared by a third of all texts weighs no more than any other.
+The corpus is cut into blocks.  Each block lists the phrases of its texts, a phrase being a
+fixed number of consecutive words.  The blocks exchange the hashes of their phrases, each
+once for a block however often it occurs there, so that a passage shared by a third of all
+texts weighs no more than any other, and learn which of them start a second time
+anywhere.  The words that such phrases cover are the duplicate spans.
 """
 
 from __future__ import annotations

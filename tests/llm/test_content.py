@@ -194,9 +194,9 @@ def test_chat_examples_round_trip(spark):
 def prose():
     """Made-up prose with the common words of English in their usual shares."""
     chance = random.Random(11)
-    common = quality.COMMON_WORDS[:20]
+    english = "the of and to a in is that it for was on with as by be this are at from".split()
 
-    def text(n):
+    def text(n, common=english):
         return " ".join(chance.choice(common) if chance.random() < .35 else
                         "".join(chance.choices("etaoinshrdlu", k=chance.randrange(3, 9))) for _ in range(n)) + "."
     return text
@@ -214,6 +214,24 @@ def test_quality_verdicts(spark, prose):
     assert quality.quality_verdicts(table.limit(0)).count() == 0
 
 
+def test_words_of_any_language_are_learned(spark, prose):
+    """A made-up language: its own texts stay, and one in another language goes."""
+    own = [a + b for a in ("sa", "ne", "ti", "ho") for b in ("ra", "lo", "mu", "ne", "is")]
+    texts = [prose(200, own) for _ in range(60)] + [prose(200)]
+    table = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    learned = quality.common_words(table.selectExpr("lang AS language", "text")).first().common
+    assert {bytes(w).decode() for w in learned} == set(own)
+    found = {r.doc_id: r for r in quality.quality_verdicts(table).collect()}
+    assert [i for i in found if not found[i].kept] == [60] and found[60].word_distance > quality.MAX_WORD_DISTANCE
+
+
+def test_usual_shares_are_medians(spark):
+    rows = [("a", [k / 100, 1 - k / 100]) for k in (10, 20, 30, 40, 90)] + [(None, [1.0, 0.0])]
+    found = quality.usual_shares(spark.createDataFrame(rows, "language string, p array<double>"), "p")
+    medians = {r.of: r.usual_p for r in found.collect()}
+    assert medians == {"a": pytest.approx([.3, .7]), None: [1.0, 0.0]}
+
+
 def test_quality_counts():
     text = "a b\n\n a b\na b\nc|d # é\x0b"
     assert quality.text_features(text.encode())[:5] == (9, 11, 2, 1, 0)
