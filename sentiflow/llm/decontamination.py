@@ -153,8 +153,12 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       item_text_column: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` that contain no test item, each judged by itself even if its id is null or repeated."""
+    """The rows of ``docs`` that contain no test item, each judged by itself even if its id is null or repeated.
+
+    Null texts contain nothing and stay; an empty table gives no rows.  Only the keys of the
+    rejected rows travel, unless they are too many to send to every task.
+    """
     keyed = with_row_key(docs, id_column, text_column)
-    hit = contaminated(keyed, items.dropDuplicates([item_text_column]), ROW_KEY, text_column,
-                       item_text_column=item_text_column, **settings).select(ROW_KEY).distinct()
+    hit = broadcast_if_small(contaminated(keyed, items.dropDuplicates([item_text_column]), ROW_KEY, text_column,
+                                          item_text_column=item_text_column, **settings).select(ROW_KEY).distinct())
     return keyed.join(hit, ROW_KEY, "left_anti").select(*docs.columns)
