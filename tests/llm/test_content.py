@@ -234,6 +234,6 @@ def test_usual_shares_are_medians(spark):
 
 def test_quality_counts():
     text = "a b\n\n a b\na b\nc|d # é\x0b"
-    assert quality.text_features(text.encode())[:5] == (9, 11, 2, 1, 0)
+    assert quality.text_features(text.encode(), {})[:5] == (9, 11, 2, 1, 0)
     eight = "one two three four five six seven eight "
-    assert quality.text_features((eight * 2 + "nine").encode())[4] == 16
+    assert quality.text_features((eight * 2 + "nine").encode(), {})[4] == 16
