@@ -89,6 +89,29 @@ def test_repeated_passages_equal_brute_force(spark, corpus, width):
     assert repeated_passages.repeated_passages(docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_factors_stand_at_their_reference(spark, corpus):
+    rows = docs(spark, [*corpus, "b " * 40, "own " + "c d " * 9])
+    rows = rows.union(rows.where("doc_id > 60")).union(rows.where("doc_id > 60"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text = F.coalesce("text", F.lit(""))
+    placed = rows.select("doc_id", text.alias("text"), F.pmod(F.xxhash64("doc_id", text), F.lit(blocks)).alias("block"))
+    own, reference = {}, {}
+    for r in sorted(placed.distinct().collect(), key=lambda r: r.text.encode()):
+        own[r.doc_id] = r.block, len(reference.setdefault(r.block, [])), r.text.split()
+        reference[r.block] += r.text.split()
+    found = repeated_passages.repeated_passages(rows, phrase_words=5).collect()
+    assert Counter(r.doc_id for r in found) == Counter(r.doc_id for r in rows.collect())
+    for r in found:
+        block, first, text_words = own[r.doc_id]
+        for f in r.factors:
+            assert f.end - f.start >= 5
+            assert text_words[f.start:f.end] == reference[f.block][f.position:f.position + f.end - f.start]
+            assert (f.block, f.position) != (block, first + f.start) or r.doc_id > 60
+        assert {k for f in r.factors for k in range(f.start, f.end)} == {k for s in r.spans for k in range(s.start, s.end)}
+        if r.doc_id > 60 and r.n_words >= 5:  # repeated rows are covered whole
+            assert [(s.start, s.end) for s in r.spans] == [(0, r.n_words)]
+
+
 def test_site_boilerplate(spark):
     pages = [(i, "a.example", f"Menu \nstory {i}\n\nlong text number {i} of this page", "s") for i in range(30)]
     pages += [(i, "b.example", "the same page\neverywhere", "s") for i in range(100, 130)]  # copies: not a frame
