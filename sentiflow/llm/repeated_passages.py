@@ -61,12 +61,14 @@ def _in_order(rows: pa.Table) -> pa.Table:
 
 
 def _list_anchors(width: int):
+    """The anchors of a block, those that stand there more than once in two rows."""
     def anchors(table: pa.Table) -> pa.Table:
         table = _in_order(table)
         own = [_anchors(t.as_py().split(), width)[1] for t in table["text"]]
         own += [a for a, n in zip(own, table["n"].to_pylist()) if n > 1]
         found, times = np.unique(np.concatenate(own), return_counts=True)
-        return pa.table({"anchor": found.view(np.int64), "times": times, "block": pa.repeat(table["block"][0], len(found))})
+        found = np.repeat(found, np.minimum(times, 2)).view(np.int64)
+        return pa.table({"anchor": found, "block": pa.repeat(table["block"][0], len(found))})
     return anchors
 
 
@@ -217,10 +219,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int").alias("block")
     rows = texts.select("id", F.col("text").cast("binary").alias("text"), block)
     placed = rows.mapInArrow(_merge_repeated_rows, StructType([*rows.schema.fields, *StructType.fromDDL("n bigint")]))
-    anchors = (placed.groupBy("block")
-               .applyInArrow(_list_anchors(phrase_words), "anchor bigint, times bigint, block int").repartition("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    matches = (placed.groupBy("block").cogroup(anchors.join(repeated, "anchor", "left_semi").groupBy("block"))
+    anchors = placed.groupBy("block").applyInArrow(_list_anchors(phrase_words), "anchor bigint, block int").repartition("anchor")
+    # Counting the blocks, not the rows, keeps both readings of the anchors alike, so that Spark makes them once.
+    repeated = anchors.groupBy("anchor").agg(F.count("block").alias("times")).where("times > 1").select("anchor")
+    matches = (placed.groupBy("block").cogroup(anchors.join(repeated, "anchor").groupBy("block"))
                .applyInArrow(_index_block(phrase_words, buckets), "bucket int, block int, phrases binary, places binary")
                .groupBy("bucket").applyInArrow(_match_bucket, "bucket int, block int, phrases binary, found_at binary"))
     out = StructType([texts.schema["id"], *StructType.fromDDL(
