@@ -3,11 +3,12 @@
 A test item is short and a document may be long, so the two are compared by
 containment: the share of the item's word shingles that the document has.  Shingles
 that no item has cannot add to it, so a document is reduced to those that some item
-has.  Items and reduced documents fall into classes by size.  For each pair of
-classes the least Jaccard similarity that the wanted containment allows says how many
-MinHash values must be compared to miss a match once in a billion times; where that
-would take more values than the set has members, the members themselves are compared.
-Candidates are verified by exact containment.
+has.  Items fall into classes by size.  The size of a reduced document and that of a
+class say how alike their sets must be where the document contains an item of the class,
+and so how many MinHash values must be compared to miss such a match once in a billion
+times.  Items that share one of these values with the document are candidates, verified
+by exact containment.  Few documents hold so much of other items that this would take
+more values than a signature has; there, items that share a shingle are the candidates.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from sentiflow.session import broadcast_if_small
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISSED = 1e-9
+SIGNATURE_VALUES = 128
 # Items are searched in blocks of about this many bytes, each in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+# A task holds about ten times as much for their signatures.
+BLOCK_BYTES = 8 << 20
 
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -45,46 +48,58 @@ def shingles(text: bytes, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(window_hashes(words, min(size, len(words)))) if words else np.empty(0, np.uint64)
 
 
-def _minhashes(members: np.ndarray, values: int) -> np.ndarray:
-    if values >= len(members):
-        return members
-    seeds = mixed(np.arange(1, values + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    # The position in the signature is mixed in: only equal positions may match.
-    return np.array([mixed(mixed(members ^ seed).min(keepdims=True) + seed)[0] for seed in seeds], np.uint64)
+def signatures(members: np.ndarray, starts: np.ndarray, values: int) -> np.ndarray:
+    """MinHash values of the sets that begin at ``starts`` in ``members``, one row for each place in a signature."""
+    rows = np.empty((values, len(starts)), np.uint64)
+    for row, seed in zip(rows, mixed(np.arange(1, values + 1, dtype=np.uint64))):
+        # The place in the signature is mixed in: only values at equal places may match.
+        row[:] = mixed(np.minimum.reduceat(mixed(members ^ seed), starts) + seed)
+    return rows
+
+
+class _Lookup:
+    """Items by hash value."""
+
+    def __init__(self, values: np.ndarray, items: np.ndarray):
+        order = np.argsort(values)
+        self._values, self._items = values[order], items[order]
+
+    def items_with(self, values: np.ndarray) -> set[int]:
+        first, end = (np.searchsorted(self._values, values, side) for side in ("left", "right"))
+        return {i for a, b in zip(first.tolist(), end.tolist()) if a < b for i in self._items[a:b].tolist()}
 
 
 class ItemIndex:
     """Test items, indexed by size class for containment search."""
 
-    def __init__(self, items: list[tuple[object, bytes]], size: int, containment: float):
-        self._size, self._containment = size, containment
+    def __init__(self, items: list[tuple[object, bytes]], size: int, containment: float,
+                 signature_values: int = SIGNATURE_VALUES):
+        self._size, self._containment, self._most_values = size, containment, signature_values
         self._items = [(key, s) for key, text in items if len(s := shingles(text, size))]
         self._short = sorted({n for _, text in items
                               if 0 < (n := len(text.translate(_PLAIN).split())) < size})
         self.known = np.unique(np.concatenate([s for _, s in self._items])) if self._items else np.empty(0, np.uint64)
-        self._classes = defaultdict(list)
+        classes = defaultdict(list)
         for i, (_, s) in enumerate(self._items):
-            self._classes[len(s).bit_length()].append(i)
-        self._signatures: dict[tuple[int, int], dict[int, list[int]]] = {}
-
-    def _values(self, item_class: int, doc_class: int) -> int:
-        """MinHash values that find a match between two size classes all but once in 1 / MISSED times."""
-        least, most = 1 << (item_class - 1), (1 << doc_class) - 1
-        shared = self._containment * least
-        jaccard = min(1.0, shared / max(most + least - shared, shared))
-        return 1 if jaccard == 1 else math.ceil(math.log(MISSED) / math.log(1 - jaccard))
-
-    def _buckets(self, item_class: int, doc_class: int) -> tuple[int, dict[int, list[int]]]:
-        values = self._values(item_class, doc_class)
-        if values >= 1 << (item_class - 1) or values >= 1 << (doc_class - 1):
-            values = 1 << 62  # members themselves, for both sides
-        key = item_class, values
-        if key not in self._signatures:
-            buckets = self._signatures[key] = defaultdict(list)
-            for i in self._classes[item_class]:
-                for value in _minhashes(self._items[i][1], values).tolist():
-                    buckets[value].append(i)
-        return values, self._signatures[key]
+            classes[len(s).bit_length()].append(i)
+        # For each class its least size, its items by MinHash value and its items by shingle.
+        self._classes = [self._class_of(np.array(own)) for own in classes.values()]
+
+    def _class_of(self, own: np.ndarray) -> tuple[int, _Lookup, _Lookup]:
+        sizes = np.array([len(self._items[i][1]) for i in own])
+        members = np.concatenate([self._items[i][1] for i in own])
+        minhashes = signatures(members, np.cumsum(sizes) - sizes, self._most_values)
+        return (int(sizes.min()), _Lookup(minhashes.reshape(-1), np.tile(own, self._most_values)),
+                _Lookup(members, np.repeat(own, sizes)))
+
+    def values_needed(self, item_size: int, found: int) -> int:
+        """MinHash values that show a match all but once in 1 / MISSED times.
+
+        The item has at least ``item_size`` shingles and the reduced document ``found``.
+        """
+        shared = self._containment * item_size
+        jaccard = shared / (item_size + found - shared)
+        return 1 if jaccard >= 1 else math.ceil(math.log(MISSED) / math.log1p(-jaccard))
 
     def search(self, text: bytes) -> Iterator[tuple[object, float]]:
         """Key and containment of every item that the text contains."""
@@ -95,16 +110,16 @@ class ItemIndex:
         found = np.concatenate(hashes)
         at = np.minimum(np.searchsorted(self.known, found), len(self.known) - 1)
         found = np.unique(found[self.known[at] == found])
-        if not len(found):
+        needed = {k: self.values_needed(least, len(found)) for k, (least, _, _) in enumerate(self._classes)
+                  if len(found) >= self._containment * least}  # smaller ones cannot contain an item of the class
+        if not len(found) or not needed:
             return
+        most = max((n for n in needed.values() if n <= self._most_values), default=0)
+        signature = signatures(found, np.zeros(1, np.int64), most)[:, 0]
         candidates: set[int] = set()
-        signatures: dict[int, list[int]] = {}
-        for item_class in self._classes:
-            values, buckets = self._buckets(item_class, len(found).bit_length())
-            if values not in signatures:
-                signatures[values] = _minhashes(found, values).tolist()
-            for value in signatures[values]:
-                candidates.update(buckets.get(value, ()))
+        for k, values in needed.items():
+            _, by_minhash, by_shingle = self._classes[k]
+            candidates |= by_minhash.items_with(signature[:values]) if values <= most else by_shingle.items_with(found)
         for i in sorted(candidates):
             key, members = self._items[i]
             share = np.isin(members, found, assume_unique=True).mean()

@@ -134,6 +134,26 @@ def test_contained_items_equal_brute_force(spark):
     assert decontamination.contaminated(table, tests.limit(0), item_column="test").count() == 0
 
 
+def test_minhash_values_find_short_items(monkeypatch):
+    """Without any look-up by shingle, none of 600 items in changed copies is missed."""
+    chance = random.Random(5)
+    items = [(i, " ".join(f"t{chance.randrange(3000)}" for _ in range(chance.randrange(15, 60))).encode()) for i in range(600)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        words[chance.choice([0, -1])] = b"changed"
+        texts.append(b" ".join([b"before it"] * 50 + words + chance.choice(items)[1].split()[:9] + [b"and after"] * 500))
+    exact = decontamination.ItemIndex(items, 5, 0.8, signature_values=0)
+    expected = [set(exact.search(text)) for text in texts]
+    assert all(i in {key for key, _ in found} for i, found in enumerate(expected))
+    index = decontamination.ItemIndex(items, 5, 0.8)
+    look_up = decontamination._Lookup.items_with
+    by_shingle = [shingles for _, _, shingles in index._classes]
+    monkeypatch.setattr(decontamination._Lookup, "items_with",
+                        lambda self, values: set() if self in by_shingle else look_up(self, values))
+    assert [set(index.search(text)) for text in texts] == expected
+
+
 def test_copies_of_an_item_are_searched_once(spark, monkeypatch):
     text = "one test item that many rows of the table repeat"
     items = spark.createDataFrame([*((i, text) for i in range(50)), (50, "another item of five words")], "item_id long, text string")
