@@ -6,12 +6,26 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
+# Text that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let this session send Python workers at most ``BATCH_BYTES`` at a time, or one text if that is longer.
+
+    By default a batch ends after 10,000 rows or 64 MB.  Workers and the JVM both hold whole
+    batches, and idle workers keep the memory while later jobs run.  The setting stays, for
+    Spark reads it when a job starts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
