@@ -37,8 +37,8 @@ GUARD_WORDS = 100
 
 # Common words that are learned for each language.
 COMMON_WORDS = 20
-# Words a task keeps count of in each language; beyond twice as many the rarest are forgotten.
-_COUNTED_WORDS = 20_000
+# Words a task keeps count of; then it hands the counts on and starts anew, so its memory stays small.
+_COUNTED_WORDS = 200_000
 # Steps in which shares are counted for the references.
 _STEPS = 1000
 
@@ -93,18 +93,24 @@ def text_features(text: bytes, common: dict[bytes, int]) -> tuple:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of each language that have a word; each task sends only its most common words."""
-    counts = defaultdict(Counter)
+    """Texts of each language that have a word, for every word; the counts of a word are to be added up."""
+    counts, held = defaultdict(Counter), 0
     for batch in batches:
         for language, text in zip(batch["language"].to_pylist(), batch["text"]):
             own = counts[language]
+            held -= len(own)
             own.update(set(text.as_py().translate(_BARE).split()))
-            if len(own) > 2 * _COUNTED_WORDS:
-                counts[language] = Counter(dict(own.most_common(_COUNTED_WORDS)))
+            held += len(own)
+            if held > _COUNTED_WORDS:
+                yield from _as_batches(counts)
+                counts, held = defaultdict(Counter), 0
+    yield from _as_batches(counts)
+
+
+def _as_batches(counts: dict[str | None, Counter]) -> Iterator[pa.RecordBatch]:
     for language, own in counts.items():
-        words, texts = zip(*own.most_common(10 * COMMON_WORDS)) if own else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(language, pa.string()), len(words)), pa.array(words, pa.binary()),
-                                          pa.array(texts, pa.int64())], names=["language", "word", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(language, pa.string()), len(own)), pa.array(own.keys(), pa.binary()),
+                                          pa.array(own.values(), pa.int64())], names=["language", "word", "texts"])
 
 
 def common_words(texts: DataFrame) -> DataFrame:

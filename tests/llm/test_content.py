@@ -2,7 +2,9 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,6 +254,20 @@ def test_usual_shares_are_medians(spark):
     assert medians == {"a": pytest.approx([.3, .7]), None: [1.0, 0.0]}
 
 
+def test_common_words_count_every_word_of_every_task(spark, monkeypatch):
+    """A word that leads in no task, but in all of them together, is the most common one."""
+    rows = [("en", " ".join(f"{'ab'[part]}{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)) + " both" * (n > 0))
+            for part in range(2) for n in range(10)]
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "language string, text string")
+    assert b"both" in quality.common_words(texts).first().common
+    monkeypatch.setattr(quality, "_COUNTED_WORDS", 50)
+    batch = pa.RecordBatch.from_pydict({"language": ["en"] * 20, "text": [text.encode() for _, text in rows]})
+    counts = Counter()
+    for part in quality._count_words([batch]):
+        counts.update(dict(zip(part["word"].to_pylist(), part["texts"].to_pylist())))
+    assert len(counts) == 601 and counts[b"both"] == 18 and counts[b"aaa"] == 10
+
+
 def test_quality_counts():
     text = "a b\n\n a b\na b\nc|d # é\x0b"
     assert quality.text_features(text.encode(), {})[:5] == (9, 11, 2, 1, 0)
