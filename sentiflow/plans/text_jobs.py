@@ -19,9 +19,15 @@ from sentiflow.plans.training_jobs import build_vocabulary, clean_labelled_tweet
 from sentiflow.sources import tables
 
 
+# Lines that a task gets, about: it may hold all their words at once, and more lines make more tasks.
+LINES_PER_TASK = 100_000
+
+
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """line_id, line: each landed line once (copies of a line share id and text)."""
-    return tables.tweet_lines(spark, tables_dir, "line_id", "line").repartition("line_id").distinct()
+    lines = tables.tweet_lines(spark, tables_dir, "line_id", "line")
+    n_tasks = max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    return lines.repartition(n_tasks, "line_id").distinct()
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
