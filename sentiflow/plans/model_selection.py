@@ -6,12 +6,10 @@ text share a fold.  Vocabulary and classifier are fitted anew for every fold.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +24,6 @@ from sentiflow.session import fresh_path, input_key, work_path
 REG_PARAMS = (0.0001, 0.001, 0.01)
 TUNING_FOLDS = 3
 REVIEW_FOLDS = 5
-# Fits that run at the same time: one fit alone waits much for its many short steps.
-PARALLEL_FITS = 4
-
-
-def _at_once(spark: SparkSession, tasks: list[Callable[[], object]]) -> list:
-    """Results of all ``tasks``, which run Spark jobs side by side."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(t)) for t in tasks]]
 
 
 def _tokenized(rows: DataFrame) -> tuple[DataFrame, str]:
@@ -63,7 +53,7 @@ def cross_validate(rows: DataFrame, folds: int, reg_params: tuple[float, ...],
         return [training.accuracy_of(model.transform(vectors))[1] for model in models]
 
     try:
-        by_fold = _at_once(rows.sparkSession, [partial(accuracies, fold) for fold in range(folds)])
+        by_fold = training.at_once(rows.sparkSession, [partial(accuracies, fold) for fold in range(folds)])
     finally:
         prepared.unpersist()
     return {r: sum(of_param) / folds for r, of_param in zip(reg_params, zip(*by_fold))}
@@ -107,7 +97,7 @@ def review_labels(rows: DataFrame, folds: int = REVIEW_FOLDS) -> DataFrame:
         return PipelineModel(stages=[vectorizer, training.fit_classifier(training.logistic_regression(0), vectorizer, train)])
 
     try:
-        models = _at_once(rows.sparkSession, [partial(fit, fold) for fold in range(folds)])
+        models = training.at_once(rows.sparkSession, [partial(fit, fold) for fold in range(folds)])
     finally:
         tokens.unpersist()
     judged = None

@@ -1,6 +1,7 @@
 """Tuning, renewing and reviewing with the logistic model, over small made-up tables."""
 
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ def test_folds_never_train_on_their_own_rows(spark):
         model_selection.cross_validate(table, 4, (0.001,))
 
 
+def test_classifiers_are_compared_side_by_side(spark, folder, monkeypatch):
+    began, fit = threading.Barrier(3, timeout=60), training.fit_and_evaluate
+
+    def meet_the_others(*settings):
+        began.wait()
+        return fit(*settings)
+
+    monkeypatch.setattr(training, "fit_and_evaluate", meet_the_others)
+    rows = training_jobs.compare_classifiers(spark, folder).collect()
+    assert [r.model for r in rows] == ["logistic", "tree", "perceptron"] and {r.n_train + r.n_test for r in rows} == {400}
+
+
 def test_review_finds_wrong_labels(spark, folder):
     rows = model_selection.label_review_job(spark, folder).collect()
     assert len(rows) == 400 and {r.item_id for r in rows if r.suspect} == set(range(12))
