@@ -121,7 +121,7 @@ class WordCodec:
         self._words = regex.compile(split["pattern"]["Regex"])
         self._definition = definition
         self._library = None
-        self._of_word, self._of_run = Memo(self._encode_word), Memo(self._encode_run)
+        self._of_run = Memo(self._encode_run)
         size = 1 + max([*self._ids.values(), *self._special.values()])
         self.tokens = [""] * size
         for token, i in [*self._ids.items(), *self._special.items()]:
@@ -134,8 +134,10 @@ class WordCodec:
 
     def _encode_run(self, run: str) -> tuple[int, ...]:
         """Ids of the characters between two white spaces, which may hold several words."""
-        return tuple([i for word in self._words.findall(run)
-                      for i in self._of_word[in_byte_alphabet(word)]])
+        words = self._words.findall(run)
+        if len(words) == 1:
+            return self._encode_word(in_byte_alphabet(words[0]))
+        return tuple([i for word in words for i in self._of_run[word]])
 
     def _encode_rare(self, text: str) -> list[int]:
         """As ``encode`` for a text with uncommon characters, whose classes the library decides."""

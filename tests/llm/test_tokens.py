@@ -51,6 +51,13 @@ def test_memo_keeps_what_is_in_use():
     assert asked.count("often") == 1 and len(memo) <= 2
 
 
+def test_codec_keeps_each_word_once():
+    codec = bpe.WordCodec(tokenizer_file("word_bpe_49k.json"))
+    codec.encode("night night, (night)")
+    kept = [key for memo in vars(codec).values() if isinstance(memo, bpe.Memo) for key in memo]
+    assert kept.count("night") == 1
+
+
 def test_columns_handle_nulls_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "Hello world"), (2, None), (3, "")], "doc_id long, text string")
     word, byte = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
