@@ -21,8 +21,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows multiplied at once: few, so that they have few different terms.
-_ROWS_AT_ONCE = 128
+# Rows multiplied at once: few, as each is multiplied with the terms of all of them.
+_ROWS_AT_ONCE = 64
 # Numbers of a gradient that are added up together.
 _PIECE = 4096
 # Steps that L-BFGS remembers, and the tries of its line search.

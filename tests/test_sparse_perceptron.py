@@ -44,3 +44,11 @@ def test_rows_are_multiplied_with_their_own_terms_only(spark, monkeypatch):
     loss = sparse_perceptron.add_gradient(
         batch, sparse_perceptron._by_layer(weights, sizes), sparse_perceptron._by_layer(slopes, sizes))
     assert seen == [(2, 2)] and abs(loss - np.log(2)) < 1e-12
+
+
+def test_rows_share_few_terms(spark):
+    """Of texts with 15 terms of their own, none is multiplied with more than 1,000."""
+    terms = sparse_perceptron.pa.array(np.arange(15 * 200).reshape(200, 15).tolist()).slice(0, sparse_perceptron._ROWS_AT_ONCE)
+    counts = sparse_perceptron.pa.array(np.ones((len(terms), 15)).tolist())
+    network = sparse_perceptron._by_layer(np.zeros(3000 * 2 + 8), [3000, 2, 2])
+    assert len(sparse_perceptron.forward(terms, counts, network)[0]) <= 1000
