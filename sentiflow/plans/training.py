@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators.split import TEST, TRAIN, with_hash_split
 from sentiflow.operators.vocabulary import DEFAULT_VOCAB_SIZE, build_vocabulary
+from sentiflow.plans.screened_logistic import fit_screened, vectorizer_of
 from sentiflow.plans.sparse_perceptron import SparsePerceptronClassifier
 from sentiflow.plans.sparse_tree import SparseTreeClassifier
 
@@ -129,18 +130,17 @@ class FitResult:
 
 def fit_vectorizer(train: DataFrame, terms_col: str, preset: Preset) -> CountVectorizerModel:
     """Counts of the terms that ``train`` has often enough; an empty vocabulary is an error."""
-    # The terms stay in the JVM: Python would hand them over one by one.
-    jvm = train.sparkSession._jvm.org.apache.spark
-    vocabulary = build_vocabulary(train, terms_col, preset.min_df, preset.vocab_size).orderBy("term_index").select("term")
-    terms = getattr(vocabulary._jdf, "as")(jvm.sql.Encoders.STRING()).collect()
-    if not len(terms):
+    vocabulary = build_vocabulary(train, terms_col, preset.min_df, preset.vocab_size)
+    if vocabulary.isEmpty():
         raise ValueError(f"empty vocabulary: no term in at least {preset.min_df} training rows")
-    return CountVectorizerModel(jvm.ml.feature.CountVectorizerModel(terms)).setInputCol(terms_col).setOutputCol(FEATURES)
+    return vectorizer_of(vocabulary.orderBy("term_index").select("term")).setInputCol(terms_col).setOutputCol(FEATURES)
 
 
 def fit_classifier(classifier: Estimator, vectorizer: Transformer, train: DataFrame) -> Transformer:
-    return (classifier.setLabelCol("label").setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
-            .fit(vectorizer.transform(train).select("label", FEATURES)))
+    classifier = classifier.setLabelCol("label").setFeaturesCol(FEATURES).setPredictionCol(PREDICTION)
+    if isinstance(classifier, LogisticRegression) and isinstance(vectorizer, CountVectorizerModel):
+        return fit_screened(classifier, vectorizer, train)
+    return classifier.fit(vectorizer.transform(train).select("label", FEATURES))
 
 
 def fit_and_evaluate(rows: DataFrame, preset: Preset, kind: str = TOKENS) -> FitResult:
