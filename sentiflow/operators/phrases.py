@@ -40,8 +40,8 @@ def significant_bigrams(docs: DataFrame, bigrams_col: str, min_rows: int = MIN_R
     common = stats.where(F.col("doc_freq") >= min_rows)
 
     def occurrences(word: str) -> DataFrame:
-        wanted = common.select(word).distinct()
-        return stats.join(wanted, word, "left_semi").groupBy(word).agg(F.sum("total_count").alias(f"n_{word}"))
+        # Summed before the join, so a task sends each word once instead of all its bigrams.
+        return stats.groupBy(word).agg(F.sum("total_count").alias(f"n_{word}"))
 
     expected = F.col("n_first").cast("double") * F.col("n_second") / total
     score = log_likelihood_ratio(F.col("total_count"), F.col("n_first"), F.col("n_second"), total)

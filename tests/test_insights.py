@@ -62,6 +62,29 @@ def test_log_likelihood_ratio(spark):
     assert phrases.significant_bigrams(spark.createDataFrame([], "b array<string>"), "b").count() == 0
 
 
+def test_phrases_count_words_over_rare_bigrams_too(spark):
+    """Null rows, null bigrams and repeated rows count as before; the totals of words need every bigram."""
+    rows = [["a b", "b c"]] * 3 + [["a b", "a b", "a d"], ["x b"], ["e f", "g h", " i"], [" i", " i"], [None, "j k"], [], None]
+    found = phrases.significant_bigrams(spark.createDataFrame([(r,) for r in rows], "b array<string>"), "b", 2, 0.0)
+    counts = Counter(b for r in rows for b in r or [])
+    n = counts.total()
+    expected = {}
+    for phrase in ("a b", "b c", " i"):
+        first, second = phrase.split(" ")
+        expected[phrase] = (counts[phrase], sum(phrase in (r or []) for r in rows),
+                            sum(c for b, c in counts.items() if b and b.split(" ")[0] == first)
+                            * sum(c for b, c in counts.items() if b and b.split(" ")[1] == second) / n)
+    assert {r.phrase: (r["count"], r.n_rows, r.expected) for r in found.collect()} == expected
+
+
+def test_phrases_send_sums_of_words_not_all_bigrams(spark):
+    """Between tasks go the sums of words and the common bigrams, never every bigram once more."""
+    docs = spark.createDataFrame([(["a b", "b c"],)] * 3, "b array<string>")
+    plan = phrases.significant_bigrams(docs, "b")._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+    assert len(sent) == 4 and all("partial_sum" in s or "doc_freq" in s for s in sent)
+
+
 def test_fading_scores(spark):
     found = trends.trending_words(lines_at(spark, [(1, "The sun sea"), (2.5, "sea")])).orderBy("as_of", "rank").collect()
     assert [(r.as_of.astimezone(UTC).hour if r.as_of.tzinfo else r.as_of.hour, r.word, round(r.score, 6)) for r in found] == [
