running_top_words_timeline: drop words that can lead no more

Symptom: running_top_words_timeline shuffled 544 MB for a 0.05 GB input and used 1459 CPU seconds a GB.
Evidence: all 9.7 million (word, second) rows were shuffled three times: to count them, to sum them up by word, and to look up by count when a word drops out of the top ten. Only a quarter of them belong to words that can still lead at the time.
Fix: totals of the words come first; occurrences at a time when ten guide words had more than the word's total are left out before the first shuffle. When a count drops out is now read from a table of count levels (some hundred rows at any input size) instead of a join on the count.
Effect: at 1 GB of input CPU 1090 -> 503 s, shuffle 4.16 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.40 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 4781 -> 1731 s, shuffle 15.76 -> 2.34 GB, spill 4.95 -> 0.00 GB, read 3.02 -> 8.42 GB, longest task 74 -> 20 s, peak JVM execution memory of a task 1443 -> 436 MB; with hot keys, at 1 GB of input CPU 1068 -> 540 s, shuffle 4.16 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.40 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -5,27 +5,29 @@ For every second holding lines, the top ``k`` words by cumulative count
 
 Recomputing all counts for every second would cost seconds x words.  Instead:
 
-1. Per (word, second) increments are aggregated, then a running sum per word
+1. A *floor* per batch, a lower bound of the k-th largest count, comes from a few guide
+   words (the overall most frequent): ``k`` of them have at least that count.  It never
+   decreases over time, so a word matters only until the floor exceeds the word's total.
+   Later occurrences are dropped before anything is shuffled, by floors as of about a
+   thousand moments.
+2. Per (word, second) increments are aggregated, then a running sum per word
    (a window partitioned by word, ordered by second) gives *events*: the
    word's cumulative count from that batch until its next appearance.  A word's
    window holds at most one row per second, however frequent the word.
-2. A *floor* per batch, a lower bound of the k-th largest count, comes from a
-   few guide words (the overall most frequent): the k-th largest of their
-   counts.  It never decreases over time.
 3. A word's event can only be in a top ``k`` while its count is at least the
    floor.  Each event is therefore expanded only over the batches between its
    start and the earlier of its word's next event and the first batch whose
-   floor exceeds its count (a sorted lookup over the per-batch floors).
+   floor exceeds its count.
 4. The exact top ``k`` among these candidates, per batch, is the answer: every
    word ranking above a top-``k`` word has a count at least the floor too.
 
-The floors are looked up by joins over range-partitioned counts: nothing that grows
-with the time span passes through the driver or a single task.
+Floors are kept as the first batch above each *level* of counts, a few for every doubling.
+That table has some hundred rows however many words and seconds there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import split_words
@@ -34,24 +36,52 @@ from sentiflow.operators.ranking import top_rows, with_global_rank
 from sentiflow.session import broadcast_if_small, materialize
 
 
-def _first_batch_above(counts: DataFrame, floors: DataFrame) -> DataFrame:
-    """cum, above: for every count the first batch whose floor exceeds it (null: none does).
+# Levels for each doubling of a count: counts on one level differ by less than 5 %.
+_LEVELS = 16
+# Parts of the time span after which the floors are known before the increments are aggregated.
+_PARTS = 1024
+# Words with at least this share of all words get an end of their own; there are at most 16,384.
+_FREQUENT = 1 / (1 << 14)
 
-    Counts and floors are sorted together, largest first, in parallel; each partition
-    then adds the smallest batch of the partitions before it.
+
+def _level(count: Column | str) -> Column:
+    """The level of a count from 1 up; a count on a lower level is smaller."""
+    return F.floor(F.log2(count) * _LEVELS)
+
+
+def _first_batch_above(guides: DataFrame, k: int) -> DataFrame:
+    """level, above: for every level the first batch by which ``k`` words have reached a higher one.
+
+    ``guides`` has the cumulative counts of a few words: word, b, cum.  Levels that fewer
+    words exceed are left out.
     """
-    both = counts.select("cum", F.lit(None).cast("long").alias("b"), F.lit(0).alias("is_floor")).union(
-        floors.select("cum", "b", F.lit(1)))
-    placed = materialize(both.repartitionByRange(F.desc("cum")).withColumn("part", F.spark_partition_id()))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each partition: small by construction.
-    carried = (placed.groupBy("part").agg(F.min("b").alias("least"))
-               .select("part", F.min("least").over(before).alias("carried")))
-    so_far = (Window.partitionBy("part").orderBy(F.desc("cum"), "is_floor")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    return (placed.join(F.broadcast(carried), "part")
-            .select("cum", "is_floor", F.least(F.min("b").over(so_far), "carried").alias("above"))
-            .where("is_floor = 0").select("cum", "above"))
+    reached = guides.groupBy("word", _level("cum").alias("reached")).agg(F.min("b").alias("b"))
+    before = F.lag("reached", 1, -1).over(Window.partitionBy("word").orderBy("reached"))
+    passed = (reached.withColumn("before", before)
+              .select("b", F.explode(F.sequence("before", F.col("reached") - 1)).alias("level")))
+    return materialize(passed.groupBy("level").agg(F.sort_array(F.collect_list("b")).alias("bs"))
+                       .where(F.size("bs") >= k).select("level", F.get("bs", F.lit(k - 1)).alias("above")))
+
+
+def _while_it_matters(words: DataFrame, index: DataFrame, totals: DataFrame, guide_words: DataFrame,
+                      k: int) -> DataFrame:
+    """``words`` (batch_time, word) without those of a time when ``k`` words had more than the word ever gets."""
+    second = F.unix_seconds("batch_time")
+    first, last = index.agg(F.min(second), F.max(second)).first()
+    part = F.floor((second - F.lit(first)) / (((last or 0) - (first or 0)) // _PARTS + 1))
+    so_far = Window.partitionBy("word").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    guides = (words.join(F.broadcast(guide_words), "word").groupBy("word", part.alias("b"))
+              .agg(F.count(F.lit(1)).alias("inc")).select("word", "b", F.sum("inc").over(so_far).alias("cum")))
+    above = _first_batch_above(guides, k)
+
+    least = max(1, (totals.agg(F.sum("count")).first()[0] or 0) * _FREQUENT)
+    frequent = (totals.where(F.col("count") >= least).withColumn("level", _level("count"))
+                .join(F.broadcast(above), "level", "left")
+                .select("word", F.coalesce("above", F.lit(_PARTS)).alias("last")))
+    others = above.where(F.col("level") == _level(F.lit(least))).agg(F.max("above")).first()[0]
+    return (words.join(F.broadcast(frequent), "word", "left")
+            .where(part <= F.coalesce("last", F.lit(_PARTS if others is None else others)))
+            .select("batch_time", "word"))
 
 
 def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFrame:
@@ -61,8 +91,12 @@ def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFr
                         .withColumn("b", F.col("b") - 1))
     n_batches = index.count()
 
-    words = stamped.select("batch_time", F.explode(split_words("line")).alias("word"))
-    inc = (words.groupBy("word", "batch_time").agg(F.count(F.lit(1)).alias("inc"))
+    words = stamped.where("batch_time IS NOT NULL").select("batch_time", F.explode(split_words("line")).alias("word"))
+    totals = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    guide_words = materialize(top_rows(totals, [F.desc("count"), F.asc("word")], guides).select("word"))
+
+    inc = (_while_it_matters(words, index, totals, guide_words, k)
+           .groupBy("word", "batch_time").agg(F.count(F.lit(1)).alias("inc"))
            .join(broadcast_if_small(index), "batch_time"))
     by_word = Window.partitionBy("word").orderBy("b")
     events = materialize(inc.select(
@@ -70,14 +104,8 @@ def running_top_words(lines: DataFrame, k: int = 10, guides: int = 64) -> DataFr
         F.sum("inc").over(by_word.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
         F.coalesce(F.lead("b").over(by_word), F.lit(n_batches).cast("long")).alias("until")))
 
-    totals = events.groupBy("word").agg(F.max("cum").alias("count"))
-    guide_words = top_rows(totals, [F.desc("count"), F.asc("word")], guides).select("word")
-    spans = (events.join(F.broadcast(guide_words), "word")
-             .select("cum", F.explode(F.sequence("b", F.col("until") - 1)).alias("b")))
-    kth = (spans.groupBy("b").agg(F.sort_array(F.collect_list("cum"), asc=False).alias("cs"))
-           .select("b", F.when(F.size("cs") >= k, F.get("cs", k - 1)).otherwise(0).alias("floor")))
-    floors = kth.groupBy(F.col("floor").alias("cum")).agg(F.min("b").alias("b"))
-    live = (events.join(_first_batch_above(events.select("cum").distinct(), floors), "cum")
+    above = _first_batch_above(events.join(F.broadcast(guide_words), "word"), k)
+    live = (events.withColumn("level", _level("cum")).join(F.broadcast(above), "level", "left")
             .withColumn("end", F.least("until", "above")).where(F.col("end") > F.col("b")))
     candidates = live.select("word", "cum", F.explode(F.sequence("b", F.col("end") - 1)).alias("b"))
     by_count = Window.partitionBy("b").orderBy(F.desc("cum"), F.asc("word"))

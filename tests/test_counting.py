@@ -110,3 +110,31 @@ def test_running_top_words_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
     got = sorted(tuple(r) for r in timeline.running_top_words(df, 10, guides=12).collect())
     assert got == brute_force_timeline(rows)
+
+
+def test_timeline_with_rows_that_lack_a_time_or_a_line(spark):
+    """A second without words is a batch too; lines without a time count nowhere."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(0, t0, "b a b"), (0, t0, "b a b"), (1, t0 + dt.timedelta(seconds=3), "c c c c c"),
+            (2, t0 + dt.timedelta(days=3), " "), (3, t0 + dt.timedelta(days=9), "a d  d")]
+    odd = rows + [(4, None, "z z z z z z z"), (5, t0 + dt.timedelta(days=5), None)]
+    schema = "line_id bigint, received_at timestamp, line string"
+    got = sorted(tuple(r) for r in timeline.running_top_words(spark.createDataFrame(odd, schema), 2, guides=3).collect())
+    assert got == brute_force_timeline(rows + [(5, t0 + dt.timedelta(days=5), " ")], 2)
+    assert timeline.running_top_words(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_timeline_drops_words_that_can_lead_no_more(spark):
+    """Once two words have more than a word's total, its occurrences are neither counted nor joined by count."""
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, t0 + dt.timedelta(seconds=i), f"a b w{i // 2}" + " c" * (i == 0)) for i in range(40)]
+    lines = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, line string")
+    top = timeline.running_top_words(lines, 2, guides=3)
+    assert sorted(tuple(r) for r in top.collect()) == brute_force_timeline(rows, 2)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(cum" not in plan
+
+    words = lines.select(batches.batch_second().alias("batch_time"), F.explode(F.split("line", " ")).alias("word"))
+    guide_words = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
+    kept = timeline._while_it_matters(words, words, counting.word_counts(lines), guide_words, 2)
+    assert Counter(r.word for r in kept.collect()) == {"a": 40, "b": 40, "c": 1, "w0": 2, "w1": 1}
